@@ -1,0 +1,109 @@
+"""A keyed Parquet table updated in place, one hash bucket at a time.
+
+The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``. An
+update reads only the buckets its keys fall in (partition pruning), merges,
+and rewrites just those buckets with dynamic partition overwrite, so its
+cost follows the size of the change rather than of the table. Merged rows
+are checkpointed before the write, which cuts the lineage to the files being
+replaced. Every update replaces whole keys with values computed from the
+stored rows and the new rows, so applying the same micro-batch twice (after
+a restart) leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from harvest_panel.session import shared_root
+
+BUCKET = "_bucket"
+MARKER = "_marker"
+
+
+class KeyedStore:
+    """A stored table with one or more rows per key, replaced key by key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        shared_root(spark)
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        return self._stored() is not None
+
+    def read(self) -> DataFrame:
+        """The current rows, without bookkeeping columns."""
+        stored = self._stored()
+        if stored is None:
+            raise FileNotFoundError(f"no stored table at {self.path}")
+        return stored.where(~F.col(MARKER)).drop(BUCKET, MARKER)
+
+    def read_or(self, empty: DataFrame) -> DataFrame:
+        return self.read() if self.exists() else empty.limit(0)
+
+    def replace_keys(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Make ``rows`` the whole content of every key in ``touched``.
+
+        A touched key without rows is deleted. Each rewritten bucket also gets
+        one marker row, so a bucket left with no data rows is still rewritten.
+        """
+        touched_keys = touched.select(*self.keys).distinct().withColumn(BUCKET, self.bucket_of())
+        # At most `buckets` ids, so collecting them is bounded.
+        ids = sorted(r[0] for r in touched_keys.select(BUCKET).distinct().collect())
+        if not ids:
+            return
+        fresh = rows.withColumn(BUCKET, self.bucket_of()).withColumn(MARKER, F.lit(False))
+        stored = self._stored()
+        if stored is not None:
+            kept = (
+                stored.where(F.col(BUCKET).isin(ids) & ~F.col(MARKER))
+                .join(touched_keys.drop(BUCKET), self.keys, "left_anti")
+                .select(*fresh.columns)
+            )
+            fresh = kept.unionByName(fresh)
+        markers = fresh.sparkSession.createDataFrame([(i,) for i in ids], f"{BUCKET} int").select(
+            *[F.lit(None).cast(t).alias(c) for c, t in fresh.dtypes if c not in (BUCKET, MARKER)],
+            F.col(BUCKET),
+            F.lit(True).alias(MARKER),
+        )
+        merged = fresh.unionByName(markers).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def merge_latest(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert where ``reduce`` picks each key's rows from stored and new rows together.
+
+        ``reduce`` must be idempotent (such as a latest-by-timestamp choice),
+        so stored winners compete fairly with new arrivals.
+        """
+        touched = rows.select(*self.keys).distinct()
+        stored = self._stored()
+        candidates = rows
+        if stored is not None:
+            ids = [r[0] for r in touched.withColumn(BUCKET, self.bucket_of()).select(BUCKET).distinct().collect()]
+            old = (
+                stored.where(F.col(BUCKET).isin(ids) & ~F.col(MARKER))
+                .drop(BUCKET, MARKER)
+                .join(touched, self.keys, "left_semi")
+            )
+            candidates = old.unionByName(rows.select(*old.columns))
+        self.replace_keys(reduce(candidates), touched)
