@@ -20,7 +20,12 @@ WHITESPACE_CLASS = (
     "\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F \\x{85}\\x{A0}\\x{1680}"
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
-_EDGE_WHITESPACE = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
+# The same characters as literal text, for ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal or scientific number: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent. Hex, NaN,
@@ -31,10 +36,11 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included.
 
-    ``trim`` only removes ASCII spaces; region keys arrive padded with tabs
-    and no-break spaces too.
+    ``trim`` only removes spaces; region keys arrive padded with tabs and
+    no-break spaces too. ``btrim`` with an explicit character set does this
+    without a regular expression.
     """
-    return F.regexp_replace(as_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_key(c: Column | str) -> Column:
