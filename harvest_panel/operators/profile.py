@@ -102,9 +102,23 @@ def panel_preview(panel: DataFrame, n: int = 10, config: PanelConfig = DEFAULT)
     return panel.orderBy(config.entity, config.year).limit(n)
 
 
-def region_trend(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
-    """Each region's target by year, unsmoothed, ordered by State then Year."""
-    return panel.select(config.entity, config.year, config.target).orderBy(config.entity, config.year)
+def filter_years(df: DataFrame, lo: int, hi: int, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Rows with the year inside [lo, hi]; a pushed-down range filter on the scan."""
+    return df.where(F.col(config.year).between(lo, hi))
+
+
+def filter_entity(df: DataFrame, entity: str, year: int | None = None, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Rows of one region, optionally of one year: the lookup behind a single-region view."""
+    cond = F.col(config.entity) == F.lit(entity)
+    if year is not None:
+        cond = cond & (F.col(config.year) == F.lit(year))
+    return df.where(cond)
+
+
+def region_trend(panel: DataFrame, entity: str | None = None, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Each region's target by year, unsmoothed, ordered by State then Year; one region if named."""
+    rows = filter_entity(panel, entity, config=config) if entity is not None else panel
+    return rows.select(config.entity, config.year, config.target).orderBy(config.entity, config.year)
 
 
 def panel_balance(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:

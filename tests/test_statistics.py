@@ -84,3 +84,13 @@ def test_scenario_defaults_and_bounds(spark):
     assert (got[1].State, got[1].Year, got[1].avg_temp_growing, got[1].total_rain_growing, got[1].in_bounds) == (
         "IOWA", 2021, 19.0, 351.5, True)
     assert not got[2].in_bounds and not got[3].in_bounds and not got[4].in_bounds
+
+
+def test_region_filters_and_trend(spark):
+    from harvest_panel.operators.profile import filter_entity, filter_years, region_trend
+
+    p = _hand_panel(spark)
+    assert filter_years(p, 2021, 2025).count() == 1
+    assert filter_entity(p, "IOWA", 2020).first().corn_yield_bu_acre == 1234.5
+    assert [r.Year for r in region_trend(p, "IOWA").collect()] == [2020, 2021]
+    assert region_trend(p, "OHIO").count() == 0
