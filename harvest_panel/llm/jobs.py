@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from harvest_panel.llm.language import identify_languages
 from harvest_panel.llm.mixing import mix_sources
 from harvest_panel.llm.near_duplicates import near_duplicates
+from harvest_panel.llm.packing import pack_sequences
+from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
 from harvest_panel.llm.quality import judge_by_host
+from harvest_panel.llm.vectors import integer_vector, nearest_by_score
 from harvest_panel.sources.tables import read_table
 
 
@@ -40,3 +43,24 @@ def language_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, linked at 80 % of their two-word shingles."""
     return near_duplicates(read_table(spark, base_dir, "documents"), words_per_shingle=2, percent=80)
+
+
+def vector_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, exactly."""
+    rows = read_table(spark, base_dir, "embeddings")
+    return nearest_by_score(rows.select("vec_id", integer_vector("embedding").alias("vector"), (F.col("vec_id") % 100 == 0).alias("asks")))
+
+
+def packed_tokens_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """All documents as token ids in packed training rows."""
+    docs = read_table(spark, base_dir, "documents")
+    model = read_piece_model(model_path or default_piece_model())
+    return pack_sequences(docs.select("doc_id", encode_pieces(model, "text").alias("ids")))
+
+
+def piece_encoding_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and the text decoded from them."""
+    docs = read_table(spark, base_dir, "documents")
+    model = read_piece_model(model_path or default_piece_model())
+    encoded = docs.select("doc_id", encode_pieces(model, "text").alias("ids"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), decode_pieces(model, "ids").alias("decoded"))

@@ -23,6 +23,7 @@ library, with equal results.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -278,6 +279,11 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+def default_piece_model() -> str:
+    """The 32k-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def read_piece_model(path: str) -> PieceModel:
     with open(path, "rb") as file:
         return piece_model(file.read())
