@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvest_panel.llm.archives import read_archives, write_archives
 from harvest_panel.llm.language import identify_languages
 from harvest_panel.llm.mixing import mix_sources
 from harvest_panel.llm.near_duplicates import near_duplicates
 from harvest_panel.llm.packing import pack_sequences
 from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
 from harvest_panel.llm.quality import judge_by_host
+from harvest_panel.llm.toxicity import score_toxicity
 from harvest_panel.llm.vectors import integer_vector, nearest_by_score
 from harvest_panel.sources.tables import read_table
 
@@ -64,3 +66,18 @@ def piece_encoding_job(spark: SparkSession, base_dir: str, model_path: str | Non
     model = read_piece_model(model_path or default_piece_model())
     encoded = docs.select("doc_id", encode_pieces(model, "text").alias("ids"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), decode_pieces(model, "ids").alias("decoded"))
+
+
+def web_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as it stands in archives written from the table and read back."""
+    records = read_archives(*write_archives(read_table(spark, base_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, from the labels of the four fifths that aren't held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = id_bucket("doc_id", 5) == 0
+    found = score_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    found = found.select("doc.doc_id", "score").select("doc_id", held_out.alias("held_out"), "score")
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

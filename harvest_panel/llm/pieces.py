@@ -44,7 +44,7 @@ UNIGRAM = 1
 IDS = pa.list_(pa.int32())
 
 
-def _spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indices first[i], first[i] + 1, ... for sizes[i] places, one run after the other."""
     ends = np.cumsum(sizes)
     return np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
@@ -210,7 +210,7 @@ class PieceModel:
                 size = np.array([len(s) for s in spelled])
                 ids = np.concatenate((ids[found], self.byte_ids[raw]))
                 owner = np.concatenate((word[found], np.repeat(word[lone], size)))
-                place = np.concatenate((place[found], _spread(place[lone], size)))
+                place = np.concatenate((place[found], spread(place[lone], size)))
         for i in np.flatnonzero(sizes > LONG_WORD):
             text = codes[start[i] + 1 : end[i]].astype(np.uint32).tobytes().decode("utf-32-le").replace("▁", " ")
             own = np.array(self.library.encode(text), np.int32)
@@ -258,7 +258,7 @@ class PieceModel:
         sums = running_hash(mix(codes + np.uint64(1)))
         keys, sample, same = np.unique(span_hashes(sums, start, end), return_index=True, return_inverse=True)
         ids, first, sizes = self._known_words(keys, codes, start[sample], end[sample])
-        flat = ids[_spread(first[same], sizes[same])]
+        flat = ids[spread(first[same], sizes[same])]
         ends = np.concatenate(([0], np.cumsum(sizes[same])))[np.searchsorted(start, offsets)]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
 
@@ -267,7 +267,7 @@ class PieceModel:
         offsets, ids = column.offsets.to_numpy(), column.flatten().to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]
         sizes = self.spelling_size[ids]
-        data = self.spelling[_spread(self.spelling_first[ids], sizes)].tobytes()
+        data = self.spelling[spread(self.spelling_first[ids], sizes)].tobytes()
         ends = np.concatenate(([0], np.cumsum(sizes)))[offsets]
         # The space before the first word was added by the encoder.
         return pa.array([data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
