@@ -12,6 +12,7 @@ from harvest_panel.llm.near_duplicates import near_duplicates
 from harvest_panel.llm.packing import pack_sequences
 from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
 from harvest_panel.llm.quality import judge_by_host
+from harvest_panel.llm.secret_scan import find_secrets, learn_secrets
 from harvest_panel.llm.toxicity import score_toxicity
 from harvest_panel.llm.vectors import integer_vector, nearest_by_score
 from harvest_panel.sources.tables import read_table
@@ -81,3 +82,10 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     found = score_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
     found = found.select("doc.doc_id", "score").select("doc_id", held_out.alias("held_out"), "score")
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every candidate secret of the documents, where it stands and whether the forest takes it for one."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    found = docs.select("doc_id", F.explode(find_secrets(learn_secrets(docs), "text", "source")).alias("f"))
+    return found.select("doc_id", "f.*", (F.col("f.probability") >= 0.5).alias("is_secret"))

@@ -123,19 +123,23 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return open_.select("source", F.col("prefix").alias("threshold"))
 
 
+def document_hash() -> Column:
+    """The fixed hash by which a document is taken or left, from its id and text."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.col("text")), 64 - DIGIT_BITS * LEVELS)
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words and the fixed hash of every document."""
-    digest = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.col("text")), 64 - DIGIT_BITS * LEVELS)
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), digest.alias("hash"))
+    """doc_id, source, size in words and hash of every document."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), document_hash().alias("hash"))
+    return stored(sized, "document_sizes")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """How often each document stands in the mix, and its source's size and target.
+def source_cuts(sized: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Per source its size and target, how often all its documents are taken, and the hash under which once more.
 
-    ``weights`` has source and weight, one row per source of ``docs``; without
-    it the sources weigh 1, 2, 3, repeating.
+    ``weights`` has source and weight, one row per source; without it the
+    sources weigh 1, 2, 3, repeating. The source's name is in column ``mixed``.
     """
-    sized = stored(sized_documents(docs), "document_sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         weighted = cyclic_weights(sizes)
@@ -146,24 +150,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
         )
     targets = stored(capped_targets(weighted), "source_targets")
     whole = F.least(F.floor(F.try_divide("target", "source_size")), F.lit(MAX_REPEATS))
-    targets = targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("long"))
-    thresholds = hash_thresholds(
-        sized, targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
-    )
-    cuts = stored(
-        targets.join(thresholds.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
-            "s", "source_size", "target", "whole", "threshold"
-        ),
-        "source_cuts",
-    )
-    extra = (F.col("hash") < F.col("threshold")) & (F.col("whole") < MAX_REPEATS)
-    return sized.join(cuts, sized.source.eqNullSafe(cuts.s)).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        ((F.col("whole") + extra.cast("long")) * F.col("size")).alias("taken"),
-        (F.col("whole") + extra.cast("long")).cast("int").alias("copies"),
-        "source",
-        "hash",
-    )
+    targets = targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("int"))
+    budget = F.col("target") - F.col("whole") * F.col("source_size")
+    thresholds = hash_thresholds(sized, targets.select("source", budget.alias("budget"))).withColumnRenamed("source", "mixed")
+    joined = targets.join(thresholds, F.col("source").eqNullSafe(F.col("mixed")))
+    return stored(joined.select("mixed", "source_size", "target", "whole", "threshold"), "source_cuts")
+
+
+def copies(hashed: Column) -> Column:
+    """How often a document beside its source's cut stands in the mix."""
+    return F.col("whole") + ((hashed < F.col("threshold")) & (F.col("whole") < MAX_REPEATS)).cast("int")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Per document its size, its source's size and target, and the words that the mix takes from it."""
+    sized = sized_documents(docs)
+    cuts = source_cuts(sized, weights)
+    taken = (copies(F.col("hash")) * F.col("size")).cast("long")
+    return sized.join(cuts, sized.source.eqNullSafe(cuts.mixed)).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as it is taken."""
+    cuts = source_cuts(sized_documents(docs), weights)
+    rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("own"), document_hash().alias("hash"))
+    repeated = F.explode(F.array_repeat(F.col("doc"), copies(F.col("hash"))))
+    return rows.join(cuts, rows.own.eqNullSafe(cuts.mixed)).select(repeated.alias("doc")).select("doc.*")

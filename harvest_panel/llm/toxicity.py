@@ -29,10 +29,11 @@ from harvest_panel.llm.text import BYTE_CODE, LOWER, Texts, over_slices, running
 BUCKET_BITS = 16
 DIMENSIONS = 8
 GRAM_SIZES = (3, 4, 5)
-MAX_SAMPLE = 6000
-EPOCHS = 8
+MAX_SAMPLE = 8000
+STEPS = 240
 BATCH = 200
 RATE = 0.05
+DECAY = 0.03
 FEATURES = pa.struct([("buckets", pa.binary()), ("weights", pa.binary())])
 
 #: ASCII signs part words as spaces do.
@@ -91,8 +92,8 @@ def train(buckets: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarr
     values = [table, layer, bias]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
-    for _ in range(EPOCHS):
-        for rows in np.array_split(random.permutation(len(labels)), max(1, len(labels) // BATCH)):
+    while step < STEPS:
+        for rows in np.array_split(random.permutation(len(labels)), max(1, round(len(labels) / BATCH))):
             step += 1
             bucket, weight = np.concatenate([buckets[i] for i in rows]), np.concatenate([weights[i] for i in rows])[:, None]
             sizes = np.array([len(buckets[i]) for i in rows])
@@ -107,6 +108,7 @@ def train(buckets: list[np.ndarray], weights: list[np.ndarray], labels: np.ndarr
             for value, slope, mean, square in zip(values, slopes, means, squares, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
+                value -= RATE * DECAY * value
                 value -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return (table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
