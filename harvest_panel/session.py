@@ -5,10 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders made for sessions on one machine that name none, by application.
+_own_roots: dict[str, str] = {}
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,24 +34,30 @@ def build_session(app_name: str = "harvest_panel", master: str | None = None, **
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``; also the checkpoint folder.
 
     Jobs keep stored tables, streaming checkpoints and saved models under it,
-    so every executor sees them and they survive a lost executor.
+    so every executor sees them and they survive a lost executor. Where the
+    setting is missing, the context's checkpoint folder serves, and a session
+    on one machine without either gets a folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _own_roots.get(context.applicationId) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach")
-        # A single-machine session has no shared storage to name; its own scratch folder serves.
-        root = tempfile.mkdtemp(prefix="harvest-panel-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _own_roots[context.applicationId] = tempfile.mkdtemp(prefix="harvest-panel-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` with its rows written to the shared folder and its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/harvest_panel/{job}/{uuid.uuid4().hex[:12]}"
