@@ -10,12 +10,15 @@ of their Jaccard similarity, plus a known rate of chance collisions.
 1. Documents with equal shingle sets are one class from the start.
 2. Six registers make a band; classes that agree on one of 42 bands share a
    bucket. At a similarity of 0.8 three pairs in a million share none.
-3. Within a bucket no group is expanded into all its pairs. The smallest
-   members are centres and are compared with the others; what is confirmed is
-   one component. Centres have then met every member and leave, and buckets
-   whose members are all connected are done. The rest goes into a further
-   round with eight times as many centres, until no bucket is open, so no
-   link that could join two components is passed over.
+3. Within a bucket no group is expanded into all its pairs. The member that
+   shares buckets with the most others is the centre and is confirmed against
+   the rest: copies of one text may differ from each other by more than from
+   the text itself. Buckets whose members are then all connected are done.
+   In the others, which hold texts that are alike but not enough, sketches of
+   members that aren't connected are compared block by block inside the tasks,
+   each pair in the first bucket it shares, and only confirmed links come out.
+   So no link that could join two components is passed over, and a large bucket
+   is many small pieces of work.
 4. A pair is confirmed on the full sets, unless its sketches put it far
    (six standard deviations) below the threshold.
 
@@ -32,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvest_panel.llm.components import component_labels
@@ -44,7 +47,7 @@ REGISTER_BITS = 8
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
-CENTRE_GROWTH = 8
+BLOCK = 512
 SURE_DEVIATIONS = 6.0
 
 SKETCH = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("registers", pa.binary())])
@@ -130,7 +133,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(BAND_ROWS):
             key = mix(key + rows[:, :, k])
         nodes = np.repeat(batch.column("node").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(nodes)], ["bucket", "node"])
+        band = np.tile(np.arange(BANDS, dtype=np.int32), len(rows))
+        yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(band), pa.array(nodes)], ["bucket", "band", "node"])
 
 
 def chance_collisions(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -152,17 +156,30 @@ def estimated_similarity(first: np.ndarray, second: np.ndarray, n: np.ndarray, m
     return ((first == second).mean(axis=1) - chance) / (1 - chance)
 
 
-def _confirm(percent: int, words_per_shingle: int):
-    """Whether the full sets of two texts reach the similarity, asked only where the sketches allow it."""
+def _least_estimate(percent: int) -> float:
+    """An estimate that sets of the wanted similarity practically never fall below."""
     wanted = percent / 100
-    least = wanted - SURE_DEVIATIONS * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+    return wanted - SURE_DEVIATIONS * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+
+
+def _sets_of(column: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
+    out = []
+    for texts in text_slices(column):
+        sets, offsets = shingle_sets(texts, words_per_shingle)
+        out += [sets[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return out
+
+
+def _similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    """Whether two full sets, both sorted, share ``percent`` of their union."""
+    at = np.minimum(np.searchsorted(first, second), len(first) - 1)
+    common = int((first[at] == second).sum())
+    return 100 * common >= percent * (len(first) + len(second) - common)
+
 
-    def sets_of(column: pa.Array) -> list[np.ndarray]:
-        out = []
-        for texts in text_slices(column):
-            sets, offsets = shingle_sets(texts, words_per_shingle)
-            out += [sets[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        return out
+def _confirm(percent: int, words_per_shingle: int):
+    """Whether the full sets of two texts reach the similarity, asked only where the sketches allow it."""
+    least = _least_estimate(percent)
 
     def confirm(
         first: pa.Array, second: pa.Array, n: pa.Array, m: pa.Array, first_registers: pa.Array, second_registers: pa.Array
@@ -175,28 +192,18 @@ def _confirm(percent: int, words_per_shingle: int):
             likely = np.flatnonzero(near >= least)
             # A centre's text stands beside many others; its set is built once.
             texts = first.take(pa.array(likely)).dictionary_encode()
-            centres = sets_of(texts.dictionary)
-            for i, centre, other in zip(likely, texts.indices.to_numpy(), sets_of(second.take(pa.array(likely))), strict=True):
-                own = centres[centre]
-                at = np.searchsorted(own, other)
-                common = int((own[np.minimum(at, len(own) - 1)] == other).sum())
-                linked[i] = 100 * common >= percent * (len(own) + len(other) - common)
+            centres = _sets_of(texts.dictionary, words_per_shingle)
+            others = _sets_of(second.take(pa.array(likely)), words_per_shingle)
+            for i, centre, other in zip(likely, texts.indices.to_numpy(), others, strict=True):
+                linked[i] = _similar(centres[centre], other, percent)
         return pa.array(linked)
 
     return F.arrow_udf(confirm, "boolean")
 
 
-def _bucket_centres(members: DataFrame, centres: int) -> DataFrame:
-    """The smallest members of each bucket; every map task sends no more than that many of a bucket."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-    smallest = members.withColumn("place", place).where(F.col("place") <= centres)
-    return stored(smallest.select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label")), "centres")
-
-
-def _confirmed_links(members: DataFrame, centres: DataFrame, texts: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
-    """Links (a, b) between each bucket's centres and its other members, where these aren't connected yet."""
-    pairs = members.join(centres, "bucket").where("centre < node and centre_label != label")
-    pairs = stored(pairs.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "candidate_pairs")
+def _confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = stored(pairs.distinct(), "candidate_pairs")
     left, right = (texts.select(*[F.col(c).alias(f"{side}_{c}") for c in texts.columns]) for side in "ab")
     both = pairs.join(right, F.col("b") == F.col("b_node")).join(left, F.col("a") == F.col("a_node"))
     # Sets whose sizes differ too much can't be similar enough.
@@ -205,13 +212,57 @@ def _confirmed_links(members: DataFrame, centres: DataFrame, texts: DataFrame, p
     return stored(both.where(alike).where(linked).select("a", "b"), "confirmed_links")
 
 
-def _open_buckets(members: DataFrame, centres: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members that are left when centres leave and buckets with a single component are closed."""
-    last = stored(centres.groupBy("bucket").agg(F.max("centre").alias("last")), "last_centres")
-    rest = members.drop("label").join(last, "bucket").where("node > last").drop("last")
-    rest = stored(rest.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "open_members")
-    split = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return stored(rest.join(stored(split.select("bucket"), "open_buckets"), "bucket"), "open_members")
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, band, node, label, size) of the buckets that hold members of two components or more."""
+    rest = stored(members.join(labels, "node", "left").select("bucket", "band", "node", F.coalesce("label", "node").alias("label")), "labelled_members")
+    sizes = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
+    return rest.join(stored(sizes.where("low < high").select("bucket", "size"), "open_buckets"), "bucket")
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, percent: int, words_per_shingle: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that aren't connected yet.
+
+    A bucket is cut into blocks of about ``BLOCK`` members, and each pair of
+    blocks is compared on its own; many small buckets share a group of rows.
+    """
+    least = _least_estimate(percent)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("bucket", "ascending"), ("low", "ascending"), ("high", "ascending")]).combine_chunks()
+        names = ("bucket", "band", "low", "high", "own", "node", "label", "n")
+        bucket, band, low, high, own, node, label, n = (rows[c].to_numpy() for c in names)
+        registers = _register_rows(rows["registers"])
+        _, sample, known = np.unique(node, return_index=True, return_inverse=True)
+        sets = _sets_of(rows["text"].take(pa.array(sample)).combine_chunks(), words_per_shingle)
+        edges = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        found = []
+        for a, b in zip(np.append(0, edges), np.append(edges, len(bucket)), strict=True):
+            labels, counts = np.unique(label[a:b], return_counts=True)
+            largest = labels[np.argmax(counts)]
+            # Members of the largest component needn't be compared with each other, only the others with all.
+            for i in a + np.flatnonzero(label[a:b] != largest):
+                other = np.arange(a, b)
+                wanted = (label[a:b] != label[i]) & ((label[a:b] == largest) | (other > i))
+                wanted &= 100 * np.minimum(n[i], n[a:b]) >= percent * np.maximum(n[i], n[a:b])
+                if low[i] != high[i]:
+                    wanted &= own[a:b] != own[i]
+                other = other[wanted]
+                near = estimated_similarity(registers[other], registers[i], n[other].astype(float), n[i].astype(float))
+                other = other[near >= least]
+                same = (registers[other] == registers[i])[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                for j in other[np.argmax(same, axis=1) == band[i]]:
+                    if _similar(sets[known[i]], sets[known[j]], percent):
+                        found.append((node[i], node[j]))
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    ends = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    placed = stored(placed.select("bucket", "band", "node", "label", "own", *ends), "placed_members")
+    groups = max(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), placed.count() // BLOCK)
+    group = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(groups)).alias("group")
+    return stored(placed.join(texts, "node").select("*", group).groupBy("group").applyInArrow(compare, "a long, b long"), "block_links")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -227,24 +278,21 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     nodes = comparable.join(classes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"]).select(
         F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "registers"
     )
-    bands = nodes.select("node", "registers").mapInArrow(_bands, "bucket long, node long")
-    shared = stored(
-        bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket"),
-        "shared_buckets",
-    )
-    members = stored(bands.join(shared, "bucket").select("bucket", "node", F.col("node").alias("label")), "bucket_members")
-    met = stored(members.select("node").distinct(), "met_nodes")
-    texts = stored(nodes.join(met, "node").join(docs, F.col("node") == F.col("doc_id")).select("node", "n", "registers", "text"), "met_texts")
-
-    links, centres = None, 1
-    labels = members.select("node", "label").limit(0)
-    while not members.isEmpty():
-        chosen = _bucket_centres(members, centres)
-        found = _confirmed_links(members, chosen, texts, percent, words_per_shingle)
-        links = found if links is None else links.union(found)
-        labels = component_labels(links)
-        members = _open_buckets(members, chosen, labels)
-        centres *= CENTRE_GROWTH
+    bands = nodes.select("node", "registers").mapInArrow(_bands, "bucket long, band int, node long")
+    buckets = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
+    shared = stored(buckets.where("low < high").select("bucket", "n"), "shared_buckets")
+    members = stored(bands.join(shared, "bucket"), "bucket_members")
+    met = stored(members.groupBy("node").agg(F.sum("n").alias("meets")), "met_nodes")
+    rank = F.struct((-F.col("meets")).alias("order"), "node")
+    members = stored(members.join(met, "node").select("bucket", "band", "node", rank.alias("rank")), "ranked_members")
+    texts = nodes.join(met.select("node"), "node").join(docs, F.col("node") == F.col("doc_id")).select("node", "n", "registers", "text")
+    texts = stored(texts, "met_texts")
+
+    centres = stored(members.groupBy("bucket").agg(F.min("rank").alias("centre")), "centres")
+    met_centre = members.join(centres, "bucket").where("centre < rank").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    links = _confirmed_links(met_centre, texts, percent, words_per_shingle)
+    rest = _open_buckets(members, component_labels(links))
+    labels = component_labels(links.union(_links_in_blocks(rest, texts, percent, words_per_shingle)))
 
     labelled = classes.join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component"))
     # Distinct classes can share their smallest doc_id; each set_id still stands here once.
