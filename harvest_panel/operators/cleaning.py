@@ -34,12 +34,14 @@ def parse_yield_rows(raw: DataFrame, order_col: str = "row_id", strict_year: boo
         number_from_text("_year_text").alias("_year_number"),
         number_from_text("_value_text").alias("value"),
     )
+    # Year decides first, so that a fractional one is noticed whatever else the row lacks.
+    usable = F.when(F.col("Year").isNotNull(), F.col("State").isNotNull() & F.col("value").isNotNull()).otherwise(False)
     return numbers.select(
         order_col,
         "State",
         integer_from_double("_year_number", strict=strict_year, what="Year").alias("Year"),
         "value",
-    ).withColumn("usable", F.col("State").isNotNull() & F.col("Year").isNotNull() & F.col("value").isNotNull())
+    ).withColumn("usable", usable)
 
 
 def parse_yield_values(raw: DataFrame, order_col: str = "row_id") -> DataFrame:

@@ -70,9 +70,11 @@ def r_squared(actual: str = "actual", predicted: str = "predicted") -> Column:
     n = F.count(F.lit(1))
     sse = F.sum(e * e)
     sst = F.var_pop(actual) * n
+    # Merged variances of equal values leave a tiny remainder, so constancy is read from the extremes.
+    constant = F.min(actual) == F.max(actual)
     return (
         F.when(n < 2, F.lit(None).cast("double"))
-        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(constant, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(1 - sse / sst)
     )
 

@@ -1,15 +1,13 @@
 """The random-forest yield model on Spark MLlib.
 
-The region enters the forest as one categorical feature: a ``StringIndexer``
-ranks training regions alphabetically, and regions never seen in training
-share the last slot. For regression MLlib orders a categorical feature's
-values by mean target at every node, so one split can separate high- and
-low-yield regions, which one-hot slots cannot. ``maxBins`` must cover every
-category; for very many regions leave the region out of the features.
+The region enters the forest as one number, its mean yield over the training
+years; regions never seen in training get the mean of all training rows. The
+feature has a fixed width however many regions there are, and the means stay
+a table that is joined to the rows, so no list of regions is ever collected.
 
 Training uses exactly the training years. Rows are hash-partitioned by
-region and sorted before fitting, so the same data and seed give the same
-forest regardless of how the input arrived.
+region and sorted before fitting, so the same data, seed and session settings
+give the same forest regardless of how the input arrived.
 """
 
 from __future__ import annotations
@@ -18,15 +16,18 @@ import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.operators.evaluation import error_metrics
+from harvest_panel.operators.statistics import with_global_rank
+from harvest_panel.session import reliable_checkpoint
 
 INDEX_COL = "state_index"
+MEAN_COL = "region_mean"
 FEATURES_COL = "features"
 
 
@@ -38,8 +39,17 @@ class ForestParams:
     max_depth: int = 10
     feature_subset: str = "all"
     min_instances_per_node: int = 1
+    max_bins: int = 256
     seed: int = 17
-    partitions: int = 8
+
+
+@dataclass(frozen=True)
+class YieldForest:
+    """A fitted forest with the region means it was trained on, and the mean of all training rows."""
+
+    pipeline: PipelineModel
+    region_means: DataFrame
+    overall_mean: float
 
 
 def training_rows(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
@@ -59,54 +69,45 @@ def training_summary(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFra
     )
 
 
-def fit_region_index(panel: DataFrame, config: PanelConfig = DEFAULT):
-    """The region encoding: training regions in ascending binary order, unseen ones last."""
-    indexer = StringIndexer(
-        inputCol=config.entity, outputCol=INDEX_COL, stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    return indexer.fit(training_rows(panel, config).select(config.entity))
+def encode_features(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Each panel row's region slot: training regions in ascending binary order, unseen ones last."""
+    regions = with_global_rank(training_rows(panel, config).select(config.entity).distinct(), config.entity, INDEX_COL)
+    slots = panel.select(config.entity, config.year).join(regions, config.entity, "left")
+    index = F.coalesce(F.col(INDEX_COL), regions.select(F.count(F.lit(1))).scalar())
+    return slots.select(config.entity, config.year, index.cast("int").alias(INDEX_COL))
 
 
-def encode_features(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
-    """Each panel row's region slot in the model's encoding."""
-    model = fit_region_index(panel, config)
-    return model.transform(panel.select(config.entity, config.year)).select(
-        config.entity, config.year, F.col(INDEX_COL).cast("int").alias(INDEX_COL)
-    )
+def _with_region_mean(rows: DataFrame, region_means: DataFrame, overall_mean: float, config: PanelConfig) -> DataFrame:
+    joined = rows.join(region_means, config.entity, "left")
+    return joined.withColumn(MEAN_COL, F.coalesce(F.col(MEAN_COL), F.lit(overall_mean)))
 
 
-def train_forest(panel: DataFrame, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT) -> PipelineModel:
-    """Fit region encoding, feature assembly and the forest on the training years only."""
-    train = (
-        training_rows(panel, config)
-        .select(config.entity, config.year, config.temp, config.rain, config.target)
-        .repartition(params.partitions, config.entity)
-        .sortWithinPartitions(config.entity, config.year)
-    )
-    index_model = fit_region_index(train, config)
-    n_categories = len(index_model.labels) + 1
+def train_forest(panel: DataFrame, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT) -> YieldForest:
+    """Fit region means, feature assembly and the forest on the training years only."""
+    train = training_rows(panel, config).select(config.entity, config.year, config.temp, config.rain, config.target)
+    means = reliable_checkpoint(train.groupBy(config.entity).agg(F.avg(config.target).alias(MEAN_COL)))
+    overall = float(train.agg(F.avg(config.target)).first()[0] or 0.0)
     assembler = VectorAssembler(
-        inputCols=[INDEX_COL, config.year, config.temp, config.rain], outputCol=FEATURES_COL, handleInvalid="keep"
+        inputCols=[MEAN_COL, config.year, config.temp, config.rain], outputCol=FEATURES_COL, handleInvalid="keep"
     )
     forest = RandomForestRegressor(
         featuresCol=FEATURES_COL,
         labelCol=config.target,
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
-        maxBins=max(32, n_categories),
+        maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset,
         minInstancesPerNode=params.min_instances_per_node,
         seed=params.seed,
     )
-    assembled = assembler.transform(index_model.transform(train))
-    fitted = forest.fit(assembled)
-    return PipelineModel(stages=[index_model, assembler, fitted])
+    ready = _with_region_mean(train, means, overall, config).repartition(config.entity).sortWithinPartitions(config.entity, config.year)
+    return YieldForest(PipelineModel(stages=[assembler, forest.fit(assembler.transform(ready))]), means, overall)
 
 
-def predict(model: PipelineModel, rows: DataFrame, output: str = "prediction") -> DataFrame:
+def predict(model: YieldForest, rows: DataFrame, output: str = "prediction", config: PanelConfig = DEFAULT) -> DataFrame:
     """Rows with the model's prediction appended; the input columns are kept."""
-    scored = model.transform(rows)
-    return scored.drop(INDEX_COL, FEATURES_COL).withColumnRenamed("prediction", output)
+    scored = model.pipeline.transform(_with_region_mean(rows, model.region_means, model.overall_mean, config))
+    return scored.select(*[F.col(c) for c in rows.columns], F.col("prediction").alias(output))
 
 
 def holdout_rows(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
@@ -114,42 +115,45 @@ def holdout_rows(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
     return panel.where(F.col(config.year).between(lo, hi))
 
 
-def score_holdout(model: PipelineModel, panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
+def score_holdout(model: YieldForest, panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
     """(State, Year, actual, prediction) for every holdout panel row."""
     scored = predict(model, holdout_rows(panel, config))
     return scored.select(config.entity, config.year, F.col(config.target).alias("actual"), "prediction")
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store the fitted pipeline in MLlib's format, overwriting any earlier copy."""
-    model.write().overwrite().save(path)
+def save_model(model: YieldForest, path: str) -> None:
+    """Store the forest in MLlib's format with its region means beside it, overwriting any earlier copy."""
+    model.pipeline.write().overwrite().save(f"{path}/forest")
+    model.region_means.withColumn("overall_mean", F.lit(model.overall_mean)).write.mode("overwrite").parquet(f"{path}/region_means")
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> YieldForest:
+    means = spark.read.parquet(f"{path}/region_means")
+    overall = means.select("overall_mean").first()
+    return YieldForest(PipelineModel.load(f"{path}/forest"), means.drop("overall_mean"), overall[0] if overall else 0.0)
 
 
-def compare_saved(model: PipelineModel, loaded: PipelineModel, panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
+def compare_saved(model: YieldForest, loaded: YieldForest, panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
     """Holdout rows scored by the fitted and by the reloaded model, side by side."""
     first = predict(model, holdout_rows(panel, config), "prediction_fitted")
     both = predict(loaded, first, "prediction_loaded")
     return both.select(config.entity, config.year, "prediction_fitted", "prediction_loaded")
 
 
-def feature_names(model: PipelineModel, config: PanelConfig = DEFAULT) -> list[str]:
+def feature_names(model: YieldForest, config: PanelConfig = DEFAULT) -> list[str]:
     """Names of the encoded inputs in vector order."""
-    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
-    return [config.entity if c == INDEX_COL else c for c in assembler.getInputCols()]
+    assembler = next(s for s in model.pipeline.stages if isinstance(s, VectorAssembler))
+    return [config.entity if c == MEAN_COL else c for c in assembler.getInputCols()]
 
 
-def top_feature_importances(model: PipelineModel, k: int = 15, config: PanelConfig = DEFAULT) -> DataFrame:
+def top_feature_importances(model: YieldForest, k: int = 15, config: PanelConfig = DEFAULT) -> DataFrame:
     """The k largest importances of the encoded features, descending, ties by name.
 
     The list has one entry per model input, a small fixed number, so it is
     built on the driver from the fitted model.
     """
     spark = SparkSession.getActiveSession()
-    final = model.stages[-1]
+    final = model.pipeline.stages[-1]
     schema = "Feature string, Importance double"
     if not hasattr(final, "featureImportances"):
         warnings.warn("model has no feature importances", stacklevel=2)
@@ -159,7 +163,7 @@ def top_feature_importances(model: PipelineModel, k: int = 15, config: PanelConf
     return spark.createDataFrame([(n, float(v)) for n, v in rows], schema)
 
 
-def evaluate_holdout(model: PipelineModel, panel: DataFrame, baseline: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
+def evaluate_holdout(model: YieldForest, panel: DataFrame, baseline: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
     """Forest n, MAE, RMSE and R-squared on the holdout, with the baseline's RMSE."""
     forest = error_metrics(score_holdout(model, panel, config), predicted="prediction")
     base_rmse = error_metrics(baseline, with_r2=False).select("rmse").scalar()

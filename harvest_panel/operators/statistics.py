@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvest_panel.functions import is_missing_number
-from harvest_panel.session import shared_root
+from harvest_panel.session import reliable_checkpoint, shared_root
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -28,6 +28,22 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(cells).select("cell.column_name", "cell.v").where(~is_missing_number("v"))
 
 
+def with_global_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with each row's place in the ascending order of ``column``, from 0, nulls last.
+
+    A row's place is its position in its range partition plus the rows of the
+    partitions before it, so no task sorts more than its own range.
+    """
+    order = [F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")]
+    placed = reliable_checkpoint(df.orderBy(F.col(column).asc_nulls_last()).select("*", *order))
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_from"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per partition of the sort, so broadcasting it is safe.
+    parts = parts.select("_part", "_from", F.coalesce(before, F.lit(0)).alias("_before"))
+    rank = F.col("_row") - F.col("_from") + F.col("_before")
+    return placed.join(F.broadcast(parts), "_part").select(*df.columns, rank.alias(name))
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact quantiles by linear interpolation at position p(n-1), per column.
 

@@ -63,7 +63,7 @@ def weather_null_counts(weather: DataFrame) -> DataFrame:
     return null_counts(weather, ["State", "Year", "Month", "T2M", "PRECTOTCORR", "loaded_at"])
 
 
-def weather_summary_approx(weather: DataFrame, rsd: float = 0.01) -> DataFrame:
+def weather_summary_approx(weather: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Exact row count and year range with an approximate distinct region count.
 
     ``approx_count_distinct`` keeps a fixed-size sketch per task instead of

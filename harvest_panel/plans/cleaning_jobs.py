@@ -53,5 +53,5 @@ def csv_roundtrip_yield_export_job(spark: SparkSession, base_dir: str, out_dir:
     folder = job_folder(spark, "csv_roundtrip_yield_export", out_dir)
     path = f"{folder}/yield_export_csv"
     write_csv_table(table(spark, base_dir, "yield_export").select(*EXPORT_COLUMNS), path, order_by=["row_id"])
-    back = read_csv_table(spark, path, EXPORT_COLUMNS)
+    back = read_csv_table(spark, path, EXPORT_COLUMNS, missing_tokens=())
     return back.orderBy(ORDER_COLUMN).select(*[F.col(c) for c in EXPORT_COLUMNS])

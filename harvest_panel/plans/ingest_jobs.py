@@ -76,14 +76,14 @@ def ingest_monthly_weather_job(spark: SparkSession, base_dir: str, out_dir: str
     """Monthly weather of covered regions from their latest responses.
 
     Stores the monthly table, the failure table and null-tolerant season
-    features, and logs the clean-yield regions that have no centroid. The
+    features, and the clean-yield regions that have no centroid. The
     parsed latest responses are stored once so both tables come from the
     same read of the responses.
     """
     folder = job_folder(spark, "ingest_monthly_weather", out_dir)
     yields = _yields(spark, base_dir)
     missing = uncovered_regions(yields, _locations(spark, base_dir))
-    log.info("regions without a centroid: %d", missing.count())
+    report("regions_without_centroid", store(missing, f"{folder}/regions_without_centroid"))
     outcomes = store(_covered_latest(spark, base_dir), f"{folder}/latest_responses")
     failures = store(outcomes.where(~F.col("ok")).select("State", F.col("failure").alias("error")), f"{folder}/fetch_failures")
     report("fetch_failures", failures)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +11,15 @@ from harvest_panel.operators.evaluation import region_mean_baseline
 from harvest_panel.operators.profile import label_split, latest_holdout_row
 from harvest_panel.operators.scenarios import scenario_inputs
 from harvest_panel.plans.common import job_folder, panel, table
+from harvest_panel.session import reliable_checkpoint
 
 
 def stored_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The panel computed once and checkpointed, as every model step reads it several times."""
-    return panel(spark, base_dir).checkpoint(eager=True)
+    return reliable_checkpoint(panel(spark, base_dir))
 
 
-def fit_and_save(spark: SparkSession, p: DataFrame, job: str, out_dir: str | None = None) -> tuple[PipelineModel, str]:
+def fit_and_save(spark: SparkSession, p: DataFrame, job: str, out_dir: str | None = None) -> tuple[fo.YieldForest, str]:
     model = fo.train_forest(p)
     path = f"{job_folder(spark, job, out_dir)}/forest_model"
     fo.save_model(model, path)
@@ -42,7 +42,7 @@ def save_load_model_job(spark: SparkSession, base_dir: str, out_dir: str | None
     """Save the fitted model, load it back and score the holdout with both."""
     p = stored_panel(spark, base_dir)
     model, path = fit_and_save(spark, p, "save_load_model", out_dir)
-    return fo.compare_saved(model, fo.load_model(path), p)
+    return fo.compare_saved(model, fo.load_model(spark, path), p)
 
 
 def score_holdout_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def scenario_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenario_inputs(table(spark, base_dir, "whatif_requests"), panel(spark, base_dir))
 
 
-def score_scenarios(requests: DataFrame, p: DataFrame, model: PipelineModel, config: PanelConfig = DEFAULT) -> DataFrame:
+def score_scenarios(requests: DataFrame, p: DataFrame, model: fo.YieldForest, config: PanelConfig = DEFAULT) -> DataFrame:
     """In-bounds scenarios with split label and forest prediction."""
     inputs = scenario_inputs(requests, p, config).where("in_bounds")
     labelled = label_split(inputs, config=config)
@@ -87,7 +87,8 @@ def score_scenarios(requests: DataFrame, p: DataFrame, model: PipelineModel, con
     )
 
 
-def whatif_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bulk what-if scenarios scored with the forest."""
+def whatif_scoring_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Bulk what-if scenarios scored with the model saved at ``model_path``, or with a forest trained now."""
     p = stored_panel(spark, base_dir)
-    return score_scenarios(table(spark, base_dir, "whatif_requests"), p, fo.train_forest(p))
+    model = fo.load_model(spark, model_path) if model_path else fo.train_forest(p)
+    return score_scenarios(table(spark, base_dir, "whatif_requests"), p, model)

@@ -71,7 +71,7 @@ def export_panel_csv_job(spark: SparkSession, base_dir: str, out_dir: str | None
     folder = job_folder(spark, "export_panel_csv", out_dir)
     path = f"{folder}/panel_csv"
     write_csv_table(panel(spark, base_dir), path, order_by=PANEL_ORDER)
-    back = read_csv_table(spark, path, DEFAULT.panel_columns)
+    back = read_csv_table(spark, path, DEFAULT.panel_columns, missing_tokens=())
     return back.select(
         F.col(DEFAULT.year).cast("int").alias(DEFAULT.year),
         F.col(DEFAULT.entity),

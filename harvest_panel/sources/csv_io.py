@@ -46,13 +46,14 @@ def read_csv_table(
     path: str,
     columns: Iterable[str] | None = None,
     missing_tokens: Iterable[str] = MISSING_TOKENS,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a headered CSV as text, binding columns by header name.
 
     Adds ``_source_order``, a sortable key of (file name, offset, position in
     split) that reproduces file order, captured at the scan before any shuffle.
-    Empty fields and the missing-value tokens read as null.
+    Empty fields and the missing-value tokens read as null. Values may hold line
+    breaks; files known to have none can be split into parts with ``multiline=False``.
     """
     raw = (
         spark.read.option("header", "true")

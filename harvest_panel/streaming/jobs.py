@@ -9,15 +9,16 @@ so rows are neither lost nor applied twice.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.functions import days_in_month, normalized_entity
 from harvest_panel.operators.cleaning import parse_yield_rows
+from harvest_panel.operators.forest import YieldForest
 from harvest_panel.operators.season import complete_weather, filter_season
 from harvest_panel.operators.weather import MONTH_KEY, keyed_deliveries, latest_revision
+from harvest_panel.session import reliable_checkpoint
 from harvest_panel.sources.point_service import (
     densify_months,
     latest_responses,
@@ -115,7 +116,7 @@ def responses_stream_ingest(
         latest.merge_latest(keyed, latest_responses)
         touched = keyed.select("State").distinct()
         current = response_outcomes(parse_point_payloads(latest.read().join(touched, "State", "left_semi")))
-        current = current.checkpoint(eager=True)
+        current = reliable_checkpoint(current)
         monthly.replace_keys(densify_months(current.where("ok")), touched)
         failures.replace_keys(current.where(~F.col("ok")).select("State", F.col("failure").alias("error")), touched)
 
@@ -129,7 +130,7 @@ def whatif_stream_scoring(
     table: str,
     checkpoint: str,
     panel: DataFrame,
-    model: PipelineModel,
+    model: YieldForest,
     max_files: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
@@ -140,7 +141,7 @@ def whatif_stream_scoring(
     """
     from harvest_panel.plans.model_jobs import score_scenarios
 
-    panel = panel.checkpoint(eager=True)
+    panel = reliable_checkpoint(panel)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = score_scenarios(batch, panel, model).withColumn("_batch", F.lit(batch_id))
@@ -152,7 +153,9 @@ def whatif_stream_scoring(
         )
 
     _run(parquet_stream(spark, source, WHATIF_SCHEMA, max_files), apply, checkpoint, trigger=trigger)
-    return spark.read.parquet(table).drop("_batch")
+    # The schema is given, as a table without any scored request has no file to read it from.
+    columns = score_scenarios(spark.createDataFrame([], WHATIF_SCHEMA), panel, model).withColumn("_batch", F.lit(0)).schema
+    return spark.read.schema(columns).parquet(table).drop("_batch")
 
 
 def panel_upsert(

@@ -1,17 +1,21 @@
-"""A keyed Parquet table updated in place, one hash bucket at a time.
-
-The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``. An
-update reads only the buckets its keys fall in (partition pruning), merges,
-and rewrites just those buckets with dynamic partition overwrite, so its
-cost follows the size of the change rather than of the table. Merged rows
-are checkpointed before the write, which cuts the lineage to the files being
-replaced. Every update replaces whole keys with values computed from the
-stored rows and the new rows, so applying the same micro-batch twice (after
-a restart) leaves the table unchanged.
+"""A keyed Parquet table updated one hash bucket at a time, each update in a single step.
+
+Rows lie in ``_bucket = pmod(xxhash64(keys), buckets)``. An update reads only
+the buckets its keys fall in, merges, and writes them as a new version beside
+the old one. A small list then names the version of each changed bucket; it
+is committed as one file, and only that switches readers over. An update
+stopped before it leaves the table as it was, and the restarted one finds
+every row. Buckets that an update doesn't touch keep their files.
+
+Every update replaces whole keys with values computed from the stored rows
+and the new rows, so applying the same micro-batch twice leaves the table
+unchanged. One writer at a time is assumed. Versions that are no longer
+listed stay on disk until the folder's owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,10 +26,15 @@ from harvest_panel.session import shared_root
 
 BUCKET = "_bucket"
 MARKER = "_marker"
+VERSION = "_version"
 
 
 class KeyedStore:
-    """A stored table with one or more rows per key, replaced key by key."""
+    """A stored table with one or more rows per key, replaced key by key.
+
+    ``buckets`` is fixed when the table is made; choose it so that a bucket of
+    the full table holds some hundred megabytes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
@@ -37,14 +46,29 @@ class KeyedStore:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame | None:
+    def _versions(self) -> dict[int, tuple[int, str]]:
+        """The update number and version of each bucket; empty only where no table has been written."""
         try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
+            listed = self.spark.read.schema(f"update long, {BUCKET} int, {VERSION} string").parquet(f"{self.path}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        # At most one row for each bucket.
+        newest = listed.groupBy(BUCKET).agg(F.max("update").alias("update"), F.max_by(VERSION, "update").alias(VERSION))
+        return {r[BUCKET]: (r["update"], r[VERSION]) for r in newest.collect()}
+
+    def _stored(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """The rows of the listed buckets, or of all; None if there are none."""
+        versions = self._versions()
+        chosen = versions if buckets is None else [b for b in buckets if b in versions]
+        paths = [f"{self.path}/data/{VERSION}={versions[b][1]}/{BUCKET}={b}" for b in chosen]
+        if not paths:
             return None
+        return self.spark.read.option("basePath", f"{self.path}/data").parquet(*paths).drop(VERSION)
 
     def exists(self) -> bool:
-        return self._stored() is not None
+        return bool(self._versions())
 
     def read(self) -> DataFrame:
         """The current rows, without bookkeeping columns."""
@@ -56,38 +80,40 @@ class KeyedStore:
     def read_or(self, empty: DataFrame) -> DataFrame:
         return self.read() if self.exists() else empty.limit(0)
 
+    def _touched_buckets(self, touched: DataFrame) -> list[int]:
+        # At most `buckets` ids, so collecting them is bounded.
+        return sorted(r[0] for r in touched.select(self.bucket_of()).distinct().collect())
+
     def replace_keys(self, rows: DataFrame, touched: DataFrame) -> None:
         """Make ``rows`` the whole content of every key in ``touched``.
 
-        A touched key without rows is deleted. Each rewritten bucket also gets
-        one marker row, so a bucket left with no data rows is still rewritten.
+        A touched key without rows is deleted. Each bucket also gets one marker
+        row, so that it has a file even with no data rows left.
         """
-        touched_keys = touched.select(*self.keys).distinct().withColumn(BUCKET, self.bucket_of())
-        # At most `buckets` ids, so collecting them is bounded.
-        ids = sorted(r[0] for r in touched_keys.select(BUCKET).distinct().collect())
+        ids = self._touched_buckets(touched)
         if not ids:
             return
         fresh = rows.withColumn(BUCKET, self.bucket_of()).withColumn(MARKER, F.lit(False))
-        stored = self._stored()
+        stored = self._stored(ids)
         if stored is not None:
-            kept = (
-                stored.where(F.col(BUCKET).isin(ids) & ~F.col(MARKER))
-                .join(touched_keys.drop(BUCKET), self.keys, "left_anti")
-                .select(*fresh.columns)
-            )
-            fresh = kept.unionByName(fresh)
-        markers = fresh.sparkSession.createDataFrame([(i,) for i in ids], f"{BUCKET} int").select(
+            kept = stored.where(~F.col(MARKER)).join(touched.select(*self.keys).distinct(), self.keys, "left_anti")
+            fresh = kept.select(*fresh.columns).unionByName(fresh)
+        markers = self.spark.createDataFrame([(i,) for i in ids], f"{BUCKET} int").select(
             *[F.lit(None).cast(t).alias(c) for c, t in fresh.dtypes if c not in (BUCKET, MARKER)],
             F.col(BUCKET),
             F.lit(True).alias(MARKER),
         )
-        merged = fresh.unionByName(markers).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        version = f"v{uuid.uuid4().hex}"
+        # Rebalancing gives a bucket one file, or several if it is large.
+        rebalanced = fresh.unionByName(markers).hint("rebalance", BUCKET)
+        rebalanced.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{VERSION}={version}")
+        self._switch(ids, version)
+
+    def _switch(self, buckets: Sequence[int], version: str) -> None:
+        """Point readers to the buckets' new version, by committing one file."""
+        update = max((u for u, _ in self._versions().values()), default=0) + 1
+        listed = self.spark.createDataFrame([(update, b, version) for b in buckets], f"update long, {BUCKET} int, {VERSION} string")
+        listed.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
 
     def merge_latest(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert where ``reduce`` picks each key's rows from stored and new rows together.
@@ -96,14 +122,9 @@ class KeyedStore:
         so stored winners compete fairly with new arrivals.
         """
         touched = rows.select(*self.keys).distinct()
-        stored = self._stored()
+        stored = self._stored(self._touched_buckets(touched))
         candidates = rows
         if stored is not None:
-            ids = [r[0] for r in touched.withColumn(BUCKET, self.bucket_of()).select(BUCKET).distinct().collect()]
-            old = (
-                stored.where(F.col(BUCKET).isin(ids) & ~F.col(MARKER))
-                .drop(BUCKET, MARKER)
-                .join(touched, self.keys, "left_semi")
-            )
+            old = stored.where(~F.col(MARKER)).drop(BUCKET, MARKER).join(touched, self.keys, "left_semi")
             candidates = old.unionByName(rows.select(*old.columns))
         self.replace_keys(reduce(candidates), touched)

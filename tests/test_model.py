@@ -33,7 +33,7 @@ def test_saved_model_predicts_exactly_as_fitted(fitted):
     p, model = fitted
     path = os.path.join(tempfile.mkdtemp(prefix="forest-"), "model")
     fo.save_model(model, path)
-    both = fo.compare_saved(model, fo.load_model(path), p)
+    both = fo.compare_saved(model, fo.load_model(p.sparkSession, path), p)
     assert both.count() > 0
     assert both.where(F.col("prediction_fitted") != F.col("prediction_loaded")).count() == 0
 
@@ -59,3 +59,11 @@ def test_unseen_regions_share_the_last_slot(spark, fitted):
     enc = fo.encode_features(p.unionByName(extra))
     n_train = fo.training_rows(p).select("State").distinct().count()
     assert enc.where(F.col("State") == "NEW REGION").first().state_index == n_train
+
+
+def test_forest_takes_more_regions_than_bins(spark, fitted):
+    p, model = fitted
+    assert p.select("State").distinct().count() > 32
+    assert model.pipeline.stages[-1].numFeatures == 4
+    extra = spark.createDataFrame([(2021, "NEW REGION", 1.0, 20.0, 500.0)], p.schema)
+    assert fo.predict(model, extra).first().prediction > 0
