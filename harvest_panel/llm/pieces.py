@@ -39,6 +39,7 @@ LONG_WORD = 256
 TABLE_CELLS = 1 << 18
 PREFIX_BITS = 20
 KNOWN_WORDS = 1_000_000
+DECODED_IDS = 500_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM = 1
 IDS = pa.list_(pa.int32())
@@ -264,13 +265,17 @@ class PieceModel:
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The text of each list of ids."""
-        offsets, ids = column.offsets.to_numpy(), column.flatten().to_numpy().astype(np.int64)
-        offsets = offsets - offsets[0]
-        sizes = self.spelling_size[ids]
-        data = self.spelling[spread(self.spelling_first[ids], sizes)].tobytes()
-        ends = np.concatenate(([0], np.cumsum(sizes)))[offsets]
-        # The space before the first word was added by the encoder.
-        return pa.array([data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+        offsets, texts, at = column.offsets.to_numpy(), [], 0
+        while at < len(column):
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + DECODED_IDS, "right")) - 1)
+            ids = column.values[offsets[at] : offsets[to]].to_numpy().astype(np.int64)
+            sizes = self.spelling_size[ids]
+            data = self.spelling[spread(self.spelling_first[ids], sizes)].tobytes()
+            ends = np.concatenate(([0], np.cumsum(sizes)))[offsets[at : to + 1] - offsets[at]]
+            # The space before the first word was added by the encoder.
+            texts += [data[a + 1 : b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            at = to
+        return pa.array(texts, pa.string())
 
 
 @lru_cache(maxsize=2)
