@@ -181,3 +181,20 @@ def season_coverage(weather: DataFrame, months: Sequence[int] = DEFAULT.season_m
         (F.count_if(F.col("complete_rows") > 0) == n_months).alias("full_season"),
         F.count_if(F.col("rows") > 1).cast("int").alias("repeated_months"),
     )
+
+
+def season_quality(weather: DataFrame, months: Sequence[int] = DEFAULT.season_months, fill: float = -999.0) -> DataFrame:
+    """Per region-year with season data: missing and repeated months, and complete rows that hold a fill value.
+
+    A month known only by fill values isn't missing, as such rows enter the features.
+    """
+    filled = F.col("_complete") & ((F.col("T2M") == fill) | (F.col("PRECTOTCORR") == fill))
+    per_month = _season_rows(weather, months).groupBy("State", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_complete").alias("complete_rows"), F.count_if(filled).alias("fill_rows")
+    )
+    counted = per_month.groupBy("State", "Year").agg(
+        (F.lit(len(set(months))) - F.count_if(F.col("complete_rows") > 0)).cast("int").alias("missing_months"),
+        F.count_if(F.col("rows") > 1).cast("int").alias("repeated_months"),
+        F.sum("fill_rows").cast("bigint").alias("fill_rows"),
+    )
+    return counted.withColumn("flagged", F.greatest("missing_months", "repeated_months", "fill_rows") > 0)

@@ -403,3 +403,20 @@ SELECT CAST(row_id AS VARCHAR) AS row_id,
       '<NA>', '#N/A') THEN NULL ELSE "{c}" END AS "{c}\""""
     for c in ("Program", "Year", "Period", "Geo_Level", "State", "State_ANSI", "Commodity", "Data_Item", "Domain", "Value", "CV_pct")
 ) + "\nFROM yield_export\n"
+
+PANEL_QUALITY_FLAGS_SQL = f"""
+WITH w AS ({_KEYED_WEATHER}),
+per_month AS (
+  SELECT st, y, m, count(*) AS n, count(*) FILTER (WHERE {_COMPLETE}) AS c,
+         count(*) FILTER (WHERE {_COMPLETE} AND (t = -999 OR p = -999)) AS f
+  FROM w WHERE st IS NOT NULL AND y IS NOT NULL AND m IS NOT NULL AND {_SEASON} GROUP BY st, y, m
+),
+q AS (
+  SELECT st, y, CAST(6 - count(*) FILTER (WHERE c > 0) AS INTEGER) AS missing_months,
+         CAST(count(*) FILTER (WHERE n > 1) AS INTEGER) AS repeated_months, CAST(sum(f) AS BIGINT) AS fill_rows
+  FROM per_month GROUP BY st, y
+)
+SELECT b."State", b."Year", missing_months, repeated_months, fill_rows,
+       missing_months > 0 OR repeated_months > 0 OR fill_rows > 0 AS flagged
+FROM ({BUILD_PANEL_SQL}) b JOIN q ON b."State" = q.st AND b."Year" = q.y
+"""

@@ -9,7 +9,7 @@ from harvest_panel.config import DEFAULT
 from harvest_panel.operators import profile
 from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.panel import join_panel, panel_unmatched
-from harvest_panel.operators.season import season_day_weighted, season_rate_sum
+from harvest_panel.operators.season import season_day_weighted, season_quality, season_rate_sum
 from harvest_panel.plans.common import job_folder, log, panel, rate_sum_panel, report, store, table
 from harvest_panel.sources.csv_io import read_csv_table, write_csv_table
 from harvest_panel.sources.tables import REQUIRED_COLUMNS, require_columns
@@ -56,6 +56,12 @@ def build_panel_rate_sum_job(spark: SparkSession, base_dir: str, out_dir: str |
     return stored
 
 
+def panel_quality_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Panel rows with the gaps, repeats and fill values of the season weather they rest on."""
+    raw, weather = _inputs(spark, base_dir)
+    return clean_yield(raw).select("State", "Year").join(season_quality(weather).where("missing_months < 6"), ["State", "Year"])
+
+
 def panel_unmatched_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-years the panel join drops, by side."""
     raw, weather = _inputs(spark, base_dir)

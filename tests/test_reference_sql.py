@@ -31,6 +31,7 @@ CASES = {
     "build_panel": (pj.build_panel_job, sql.BUILD_PANEL_SQL, False),
     "build_panel_rate_sum": (pj.build_panel_rate_sum_job, sql.BUILD_PANEL_RATE_SUM_SQL, False),
     "export_panel_csv": (pj.export_panel_csv_job, sql.BUILD_PANEL_SQL, False),
+    "panel_quality_flags": (pj.panel_quality_flags_job, sql.PANEL_QUALITY_FLAGS_SQL, False),
     "panel_unmatched": (pj.panel_unmatched_job, sql.PANEL_UNMATCHED_SQL, False),
     "panel_summary": (pj.panel_summary_job, sql.PANEL_SUMMARY_SQL, False),
     "describe_panel": (pj.describe_panel_job, sql.DESCRIBE_PANEL_SQL, False),
