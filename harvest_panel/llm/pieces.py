@@ -38,8 +38,8 @@ BLANK = 0x2581
 LONG_WORD = 256
 TABLE_CELLS = 1 << 18
 PREFIX_BITS = 20
-KNOWN_WORDS = 1_000_000
-DECODED_IDS = 500_000
+KNOWN_WORDS = 250_000
+DECODED_IDS = 125_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM = 1
 IDS = pa.list_(pa.int32())
@@ -232,14 +232,14 @@ class PieceModel:
         inside = at < len(hashes)
         new[inside] = hashes[at[inside]] != keys[inside]
         ids, counts = self._encode_words(codes, start[new], end[new])
-        hashes = np.insert(hashes, at[new], keys[new])
-        first = np.insert(first, at[new], len(pool) + np.cumsum(counts) - counts)
-        sizes = np.insert(sizes, at[new], counts)
+        own_first, own_sizes = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        own_first[new], own_sizes[new] = len(pool) + np.cumsum(counts) - counts, counts
+        own_first[~new], own_sizes[~new] = first[at[~new]], sizes[at[~new]]
         pool = np.concatenate((pool, ids))
-        if len(hashes) <= KNOWN_WORDS:
-            self.known = hashes, first, sizes, pool
-        at = np.searchsorted(hashes, keys)
-        return pool, first[at], sizes[at]
+        if len(hashes) + len(counts) <= KNOWN_WORDS:
+            known = ((hashes, keys), (first, own_first), (sizes, own_sizes))
+            self.known = *(np.insert(earlier, at[new], own[new]) for earlier, own in known), pool
+        return pool, own_first, own_sizes
 
     def encode(self, texts: Texts) -> pa.Array:
         """The ids of each text."""
