@@ -7,16 +7,22 @@ share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.functions import integer_from_double, normalized_entity, number_from_text, strip_unicode
+from harvest_panel.operators.statistics import describe_columns
+from harvest_panel.session import reliable_checkpoint
 from harvest_panel.sources.tables import REQUIRED_COLUMNS, require_columns
 
 
-def parse_yield_rows(raw: DataFrame, order_col: str = "row_id", strict_year: bool = False) -> DataFrame:
-    """Typed view of the raw export: order, State, Year, value and a usable flag.
+def parse_yield_rows(
+    raw: DataFrame, order_col: str = "row_id", strict_year: bool = False, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Typed view of the raw export: order, State, Year, value, any extra columns and a usable flag.
 
     Texts are stripped in one projection and parsed in the next, so each
     regular expression runs once per row.
@@ -27,12 +33,15 @@ def parse_yield_rows(raw: DataFrame, order_col: str = "row_id", strict_year: boo
         normalized_entity("State").alias("State"),
         strip_unicode(F.col("Year").cast("string")).alias("_year_text"),
         strip_unicode(F.translate(F.col("Value").cast("string"), ",", "")).alias("_value_text"),
+        *extra,
     )
+    kept = stripped.columns[4:]
     numbers = stripped.select(
         order_col,
         "State",
         number_from_text("_year_text").alias("_year_number"),
         number_from_text("_value_text").alias("value"),
+        *kept,
     )
     # Year decides first, so that a fractional one is noticed whatever else the row lacks.
     usable = F.when(F.col("Year").isNotNull(), F.col("State").isNotNull() & F.col("value").isNotNull()).otherwise(False)
@@ -41,6 +50,7 @@ def parse_yield_rows(raw: DataFrame, order_col: str = "row_id", strict_year: boo
         "State",
         integer_from_double("_year_number", strict=strict_year, what="Year").alias("Year"),
         "value",
+        *kept,
     ).withColumn("usable", usable)
 
 
@@ -109,3 +119,30 @@ def yield_reject_report(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
         .alias("reason"),
     )
     return invalid.unionByName(duplicates)
+
+
+def unit_consistency(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
+    """Per region, the units its kept yields are stated in and how its median compares with all regions'.
+
+    ``other_unit`` marks regions with yields in tons or pounds, ``off_scale``
+    those whose median is below a third or above three times the median of
+    all regions' medians. The unit enters as a number, so the choice of each
+    region-year's first row stays a hash aggregate.
+    """
+    item = F.upper(strip_unicode("Data_Item"))
+    unit = F.when(item.endswith("BU / ACRE"), 1).when(item.endswith("TONS / ACRE"), 2).when(item.endswith("LB / ACRE"), 3).otherwise(0)
+    parsed = parse_yield_rows(raw, order_col, strict_year=True, extra=[unit.alias("unit")]).where("usable")
+    kept = parsed.groupBy("State", "Year").agg(F.min_by("value", order_col).alias("value"), F.min_by("unit", order_col).alias("unit"))
+    regions = reliable_checkpoint(
+        kept.groupBy("State").agg(
+            *[F.count_if(F.col("unit") == u).alias(c) for c, u in (("bu_years", 1), ("tons_years", 2), ("lb_years", 3), ("other_years", 0))],
+            F.median("value").alias("median_yield"),
+        )
+    )
+    usual = describe_columns(regions, ["median_yield"], exact=True).select("median").scalar()
+    scaled = regions.withColumn("scale", F.col("median_yield") / F.nullif(usual, F.lit(0.0)))
+    return scaled.select(
+        "*",
+        ((F.col("tons_years") > 0) | (F.col("lb_years") > 0)).alias("other_unit"),
+        F.coalesce((F.col("scale") < 1 / 3) | (F.col("scale") > 3), F.lit(False)).alias("off_scale"),
+    )

@@ -122,9 +122,9 @@ def score_holdout(model: YieldForest, panel: DataFrame, config: PanelConfig = DE
 
 
 def save_model(model: YieldForest, path: str) -> None:
-    """Store the forest in MLlib's format with its region means beside it, overwriting any earlier copy."""
-    model.pipeline.write().overwrite().save(f"{path}/forest")
-    model.region_means.withColumn("overall_mean", F.lit(model.overall_mean)).write.mode("overwrite").parquet(f"{path}/region_means")
+    """Store the forest in MLlib's format with its region means beside it; an earlier copy at ``path`` is an error."""
+    model.pipeline.write().save(f"{path}/forest")
+    model.region_means.withColumn("overall_mean", F.lit(model.overall_mean)).write.parquet(f"{path}/region_means")
 
 
 def load_model(spark: SparkSession, path: str) -> YieldForest:

@@ -8,7 +8,7 @@ need to meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
@@ -170,3 +170,25 @@ def latest_holdout_row(panel: DataFrame, lo: int | None = None, hi: int | None =
         F.when(has, F.col("latest.r")).otherwise(F.col("mean_r")).alias(config.rain),
         F.when(has, F.col("latest.a")).alias("actual"),
     )
+
+
+def season_anomalies(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
+    """How far each season departs from its region's norm.
+
+    Yield is compared with the region's least-squares line over the years,
+    temperature and rain with their means. A window over the region is
+    bounded here, as the panel has one row for each region and year.
+    """
+    region = Window.partitionBy(config.entity)
+    year, target = F.col(config.year), F.col(config.target)
+    slope = F.coalesce(F.regr_slope(target, year).over(region), F.lit(0.0))
+    trend = F.avg(target).over(region) + slope * (year - F.avg(year).over(region))
+    norms = panel.select(
+        "*", trend.alias("trend_yield"), F.avg(config.temp).over(region).alias("_temp"), F.avg(config.rain).over(region).alias("_rain")
+    )
+    pairs = [("yield", config.target, "trend_yield"), ("temp", config.temp, "_temp"), ("rain", config.rain, "_rain")]
+    away = {f"{name}_anomaly": F.col(value) - F.col(norm) for name, value, norm in pairs}
+    # What rounding leaves of a zero isn't an anomaly.
+    return norms.select(
+        config.entity, config.year, "trend_yield", *[F.when(F.abs(a) < 1e-6, 0.0).otherwise(a).alias(name) for name, a in away.items()]
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvest_panel.operators.cleaning import clean_yield, parse_yield_values, yield_reject_report
+from harvest_panel.operators.cleaning import clean_yield, parse_yield_values, unit_consistency, yield_reject_report
 from harvest_panel.operators.regions import normalize_region_keys
 from harvest_panel.plans.common import job_folder, report, store, table
 from harvest_panel.sources.csv_io import ORDER_COLUMN, read_csv_table, write_csv_table
@@ -55,3 +55,8 @@ def csv_roundtrip_yield_export_job(spark: SparkSession, base_dir: str, out_dir:
     write_csv_table(table(spark, base_dir, "yield_export").select(*EXPORT_COLUMNS), path, order_by=["row_id"])
     back = read_csv_table(spark, path, EXPORT_COLUMNS)
     return back.orderBy(ORDER_COLUMN).select(*[F.col(c) for c in EXPORT_COLUMNS])
+
+
+def unit_consistency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions' stated units and the scale of their yields."""
+    return unit_consistency(table(spark, base_dir, "yield_export"))

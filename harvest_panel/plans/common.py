@@ -32,13 +32,13 @@ def rate_sum_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return it read back.
+    """Write a Parquet table to ``path`` and return it read back; a table already there is an error.
 
     Reading back cuts the lineage, so later steps start from the stored
     files instead of recomputing the plan.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

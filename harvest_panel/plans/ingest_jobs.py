@@ -55,10 +55,26 @@ def parse_point_payloads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.select("response_id", "State", "parsed", "t2m", "prectotcorr")
 
 
-def _covered_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    covered = covered_regions(_yields(spark, base_dir), _locations(spark, base_dir))
+def _latest_outcomes(spark: SparkSession, base_dir: str, regions: DataFrame) -> DataFrame:
+    """The regions' latest responses, parsed, each with its outcome."""
     latest = latest_responses(table(spark, base_dir, "power_responses"))
-    return response_outcomes(parse_point_payloads(latest.join(covered, "State", "left_semi")))
+    return response_outcomes(parse_point_payloads(latest.join(regions, "State", "left_semi")))
+
+
+def _covered_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _latest_outcomes(spark, base_dir, covered_regions(_yields(spark, base_dir), _locations(spark, base_dir)))
+
+
+def _store_ingested(outcomes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the failures, monthly weather and season features of latest responses; return the last two."""
+    outcomes = store(outcomes, f"{folder}/latest_responses")
+    failures = store(outcomes.where(~F.col("ok")).select("State", F.col("failure").alias("error")), f"{folder}/fetch_failures")
+    report("fetch_failures", failures)
+    monthly = store(densify_months(outcomes.where("ok")), f"{folder}/monthly_weather", ["State", "Year", "Month"])
+    report("monthly_weather", monthly)
+    features = store(season_null_tolerant(monthly), f"{folder}/season_features")
+    report("season_features", features)
+    return monthly, features
 
 
 def fetch_failures_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,13 +100,32 @@ def ingest_monthly_weather_job(spark: SparkSession, base_dir: str, out_dir: str
     yields = _yields(spark, base_dir)
     missing = uncovered_regions(yields, _locations(spark, base_dir))
     report("regions_without_centroid", store(missing, f"{folder}/regions_without_centroid"))
-    outcomes = store(_covered_latest(spark, base_dir), f"{folder}/latest_responses")
-    failures = store(outcomes.where(~F.col("ok")).select("State", F.col("failure").alias("error")), f"{folder}/fetch_failures")
-    report("fetch_failures", failures)
-    monthly = store(densify_months(outcomes.where("ok")), f"{folder}/monthly_weather", ["State", "Year", "Month"])
-    report("monthly_weather", monthly)
-    report("season_features", store(season_null_tolerant(monthly), f"{folder}/season_features"))
-    return monthly
+    return _store_ingested(_covered_latest(spark, base_dir), folder)[0]
+
+
+def ingest_all_locations_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Season features of every known location, for use before any yields have arrived.
+
+    Stores the monthly weather, the failed regions with their error and the features.
+    """
+    folder = job_folder(spark, "ingest_all_locations", out_dir)
+    regions = covered_regions(None, _locations(spark, base_dir))
+    return _store_ingested(_latest_outcomes(spark, base_dir, regions), folder)[1]
+
+
+def weather_request_backlog_job(spark: SparkSession, base_dir: str, start_year: int = 2000, end_year: int = 2025) -> DataFrame:
+    """Yield regions without a full stored weather series, each with the first reason that applies."""
+    regions = _yields(spark, base_dir).select("State").distinct()
+    places = _locations(spark, base_dir).select("State", "lat", "lon", F.lit(True).alias("placed"))
+    outcomes = _latest_outcomes(spark, base_dir, regions).select("State", "ok", "start_year", "end_year")
+    reason = (
+        F.when(F.col("placed").isNull(), "no_centroid")
+        .when(F.col("ok").isNull(), "never_requested")
+        .when(~F.col("ok"), "failed")
+        .when((F.col("start_year") > start_year) | (F.col("end_year") < end_year), "short")
+    )
+    known = regions.join(places, "State", "left").join(outcomes, "State", "left")
+    return known.select("State", "lat", "lon", reason.alias("reason")).where("reason is not null")
 
 
 def panel_from_responses_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.operators import forest as fo
-from harvest_panel.operators.evaluation import region_mean_baseline
+from harvest_panel.operators.evaluation import error_metrics, forecast_latest, region_mean_baseline
 from harvest_panel.operators.profile import label_split, latest_holdout_row
 from harvest_panel.operators.scenarios import scenario_inputs
-from harvest_panel.plans.common import job_folder, panel, table
+from harvest_panel.operators.season import season_day_weighted
+from harvest_panel.plans.common import clean_yields, job_folder, panel, table
 from harvest_panel.session import reliable_checkpoint
 
 
@@ -92,3 +96,45 @@ def whatif_scoring_job(spark: SparkSession, base_dir: str, model_path: str | Non
     p = stored_panel(spark, base_dir)
     model = fo.load_model(spark, model_path) if model_path else fo.train_forest(p)
     return score_scenarios(table(spark, base_dir, "whatif_requests"), p, model)
+
+
+def forest_vs_forecasts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout errors of each submitted model and of the forest, on the region-years that both predict."""
+    current = forecast_latest(table(spark, base_dir, "yield_forecasts")).where("predicted is not null and not isnan(predicted)")
+    both = reliable_checkpoint(current.select("model", "State", "Year", "predicted").join(score_holdout_job(spark, base_dir), ["State", "Year"]))
+    submitted, forest = error_metrics(both, ["model"]), error_metrics(both, ["model"], predicted="prediction")
+    names = ["mae", "rmse", "r2"]
+    compared = submitted.select("model", "n", *[F.col(c).alias(f"model_{c}") for c in names]).join(
+        forest.select("model", *[F.col(c).alias(f"forest_{c}") for c in names]), "model"
+    )
+    return compared.withColumn("forest_better", F.col("forest_rmse") < F.col("model_rmse"))
+
+
+def predict_missing_yields_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted yields of panel regions' seasons that have weather but no reported yield.
+
+    The model is loaded from ``model_path``; only without one is a forest trained and saved first.
+    """
+    p = stored_panel(spark, base_dir)
+    path = model_path or fit_and_save(spark, p, "predict_missing_yields")[1]
+    seasons = season_day_weighted(table(spark, base_dir, "monthly_weather"))
+    unreported = seasons.join(clean_yields(spark, base_dir), ["State", "Year"], "left_anti").join(p.select("State").distinct(), "State", "left_semi")
+    return fo.predict(fo.load_model(spark, path), unreported)
+
+
+def walk_forward_backtest_job(spark: SparkSession, base_dir: str, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Each holdout year scored by a forest trained on exactly the years before it."""
+    p = stored_panel(spark, base_dir)
+    start, (lo, hi) = config.train_years[0], config.holdout_years
+    # One row for each year of the range.
+    rows = dict(p.where(F.col(config.year).between(start, hi)).groupBy(config.year).count().collect())
+    results = [spark.createDataFrame([], "Year int, train_rows long, n long, mae double, rmse double, baseline_rmse double")]
+    for year in range(lo, hi + 1):
+        train_rows = sum(n for y, n in rows.items() if y < year)
+        if year in rows and train_rows:
+            own = replace(config, train_years=(start, year - 1), holdout_years=(year, year))
+            scores = fo.evaluate_holdout(fo.train_forest(p, config=own), p, region_mean_baseline(p, own), own)
+            results.append(
+                scores.select(F.lit(year).alias("Year"), F.lit(train_rows).cast("long").alias("train_rows"), "n", "mae", "rmse", "baseline_rmse")
+            )
+    return reduce(DataFrame.unionByName, results)

@@ -420,3 +420,38 @@ SELECT b."State", b."Year", missing_months, repeated_months, fill_rows,
        missing_months > 0 OR repeated_months > 0 OR fill_rows > 0 AS flagged
 FROM ({BUILD_PANEL_SQL}) b JOIN q ON b."State" = q.st AND b."Year" = q.y
 """
+
+SEASON_ANOMALIES_SQL = f"""
+WITH p AS ({BUILD_PANEL_SQL}), r AS (
+  SELECT "State" AS st, avg(corn_yield_bu_acre) AS my, avg("Year") AS mx, avg(avg_temp_growing) AS mt,
+         avg(total_rain_growing) AS mr,
+         CASE WHEN count(*) > 1 THEN regr_slope(corn_yield_bu_acre, "Year") ELSE 0 END AS slope
+  FROM p GROUP BY "State"
+), a AS (
+  SELECT "State", "Year", my + slope * ("Year" - mx) AS trend_yield, corn_yield_bu_acre AS y,
+         avg_temp_growing - mt AS t, total_rain_growing - mr AS w
+  FROM p JOIN r ON st = "State"
+)
+SELECT "State", "Year", trend_yield,
+       CASE WHEN abs(y - trend_yield) < 1e-6 THEN 0 ELSE y - trend_yield END AS yield_anomaly,
+       CASE WHEN abs(t) < 1e-6 THEN 0 ELSE t END AS temp_anomaly,
+       CASE WHEN abs(w) < 1e-6 THEN 0 ELSE w END AS rain_anomaly
+FROM a
+"""
+
+UNIT_CONSISTENCY_SQL = f"""
+WITH u AS (
+  SELECT arg_min(p.value, p.row_id) AS v, p."State" AS st,
+         arg_min(upper(trim(coalesce("Data_Item", ''))), p.row_id) AS item
+  FROM ({PARSE_YIELD_VALUES_SQL}) p JOIN yield_export e ON p.row_id = e.row_id
+  WHERE usable GROUP BY p."State", p."Year"
+), r AS (
+  SELECT st AS "State", count(*) FILTER (item LIKE '%BU / ACRE') AS bu_years,
+         count(*) FILTER (item LIKE '%TONS / ACRE') AS tons_years, count(*) FILTER (item LIKE '%LB / ACRE') AS lb_years,
+         median(v) AS median_yield, count(*) AS n
+  FROM u GROUP BY st
+), s AS (SELECT *, median_yield / nullif((SELECT median(median_yield) FROM r), 0) AS scale FROM r)
+SELECT "State", bu_years, tons_years, lb_years, n - bu_years - tons_years - lb_years AS other_years, median_yield, scale,
+       tons_years + lb_years > 0 AS other_unit, coalesce(scale < 1.0 / 3 OR scale > 3, false) AS off_scale
+FROM s
+"""

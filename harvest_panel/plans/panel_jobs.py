@@ -153,3 +153,8 @@ def label_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_holdout_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region, its latest holdout row or its defaults."""
     return profile.latest_holdout_row(panel(spark, base_dir))
+
+
+def season_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each season's departure from its region's yield trend and mean weather."""
+    return profile.season_anomalies(panel(spark, base_dir))

@@ -38,7 +38,7 @@ def write_csv_table(df: DataFrame, path: str, order_by: Iterable[str] | None = N
     file names ascend with the sort key and a reader can recover the order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_table(

@@ -43,6 +43,8 @@ CASES = {
     "holdout_years": (pj.holdout_years_job, sql.HOLDOUT_YEARS_SQL, True),
     "panel_preview": (pj.panel_preview_job, sql.PANEL_PREVIEW_SQL, True),
     "region_trend": (pj.region_trend_job, sql.REGION_TREND_SQL, True),
+    "season_anomalies": (pj.season_anomalies_job, sql.SEASON_ANOMALIES_SQL, False),
+    "unit_consistency": (cj.unit_consistency_job, sql.UNIT_CONSISTENCY_SQL, False),
     "panel_balance": (pj.panel_balance_job, sql.PANEL_BALANCE_SQL, False),
     "label_split": (pj.label_split_job, sql.LABEL_SPLIT_SQL, False),
     "latest_holdout_row": (pj.latest_holdout_row_job, sql.LATEST_HOLDOUT_ROW_SQL, False),
