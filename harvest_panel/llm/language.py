@@ -132,7 +132,8 @@ def language_of(profiles: DataFrame):
     def identify(text: pa.Array) -> pa.Array:
         return over_slices(text, predict, PREDICTION)
 
-    return identify
+    # A filter on the prediction would otherwise be pushed below it and predict every text a second time.
+    return identify.asNondeterministic()
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text: Column | str = "text") -> DataFrame:
