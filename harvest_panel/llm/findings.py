@@ -22,6 +22,7 @@ class Finding(NamedTuple):
 
 HEX = "0123456789abcdef"
 ALNUM = string.ascii_letters + string.digits
+TYPED = ALNUM + "!#$%&*+-?@^_"
 UPPER = string.ascii_uppercase + "234567"
 FILLER = "the of and in on for with from this that is are was value page der die und les des una para text line".split()
 #: Form of the text before the value, alphabet, shortest and longest value, prefix.
@@ -36,6 +37,13 @@ SECRETS = [
     ("", ALNUM, 36, 36, "ghp_"),
     ("", ALNUM, 24, 32, "sk_live_"),
     ("passwd=", HEX, 12, 20, ""),
+    ("password=", TYPED, 6, 14, ""),
+    ('password = "', TYPED, 6, 20, ""),
+    ("password: ", string.ascii_letters, 8, 16, ""),
+    ("password ", ALNUM, 8, 16, ""),
+    ("api_key = ", string.ascii_lowercase, 10, 24, ""),
+    ("", string.ascii_uppercase, 16, 16, "AKIA"),
+    ("Authorization: Bearer ", ALNUM + "-_.", 24, 120, ""),
 ]
 HARMLESS = [
     ("commit ", HEX, 40, 40, ""),
@@ -50,10 +58,13 @@ HARMLESS = [
     ("phone: ", string.digits + "-", 10, 14, "+"),
 ]
 WORDY = ["password=", "token: ", "page ", "", "file ", "see ", "id="]
+#: Before plain words, which say something about a secret but aren't one.
+MENTIONS = ["password ", "password: ", "secret ", "key ", "the token ", "Authorization: ", 'key = "', "api: ", "author: ", "token = "]
+PLACEHOLDERS = "None null true false str string required Bearer Basic changed $TOKEN ${PASSWORD} getpass() **** ... - 1 id".split()
 PATHS = ["src/app.py", "config/settings.env", "docs/guide.md", "tests/test_login.py", "web", "news.example.org/a", ""]
 
 
-def labelled_findings(dictionary: list[str], n: int = 4000, seed: int = 11) -> list[Finding]:
+def labelled_findings(dictionary: list[str], n: int = 6000, seed: int = 11) -> list[Finding]:
     """``n`` findings, half of them secrets; ``dictionary`` gives the words of harmless wordy values."""
     random = np.random.default_rng(seed)
 
@@ -67,6 +78,10 @@ def labelled_findings(dictionary: list[str], n: int = 4000, seed: int = 11) -> l
         if not secret and i % 3 == 0:
             before = pick(WORDY)
             value = pick(["-", "_", "", "/"]).join(pick(words) for _ in range(3)) + str(random.integers(1, 99))
+        elif not secret and i % 3 == 1:
+            before = pick(MENTIONS)
+            said = " ".join(pick(words + FILLER) for _ in range(int(random.integers(1, 6)) if '"' in before else 1))
+            value = pick([said, said, said.capitalize(), said.title(), said.upper(), pick(PLACEHOLDERS)])
         else:
             before, letters, low, high, prefix = pick(SECRETS if secret else HARMLESS)
             value = prefix + "".join(pick(letters) for _ in range(int(random.integers(low, high + 1))))

@@ -1,11 +1,18 @@
 """Find secrets in texts, with a random forest to drop false positives.
 
-Candidates are long runs of key-like characters that hold a digit or follow
-an assignment. A forest judges each by its length and character classes, by
-how unusual its character transitions are in this corpus, by how much of it
-the corpus's frequent words cover, by the path and by the words beside it. It
-is trained from labelled findings; the transitions and the word list are
-counted over all texts.
+Candidates are
+
+- whatever a secret-like name introduces (``password: ``, ``api_key = "``), at
+  any length and with any signs: up to the closing quote, else up to a space or
+  double quote, without punctuation at its end;
+- words that begin like well-known keys (``AKIA``);
+- long runs of key-like characters that hold a digit or follow an assignment.
+
+A forest judges each by its length and character classes, by how unusual its
+character transitions are in this corpus, by how much of it the corpus's
+frequent words cover, by the path and by the words beside it. It is trained
+from labelled findings; the transitions and the word list are counted over all
+texts. Of candidates that overlap, the longest secret stays.
 
 Defined cases: null and empty texts have no findings; a null path counts as an
 empty one; repeated rows are judged alike; an empty corpus gives no findings.
@@ -14,8 +21,10 @@ empty one; repeated rows are judged alike; an empty corpus gives no findings.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +33,7 @@ from pyspark.sql import functions as F
 
 from harvest_panel.llm.findings import Finding, labelled_findings
 from harvest_panel.llm.forest import Forest, fit_forest
-from harvest_panel.llm.text import text_slices
+from harvest_panel.llm.text import LOWER, Texts, text_slices
 
 SHORTEST = 10
 DICTIONARY_SIZE = 20_000
@@ -32,12 +41,24 @@ CONTEXT = 48
 MASK = "[SECRET]"
 FOUND = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("probability", pa.float64())]))
 
-SECRET_NAMES = re.compile(r"passw|pwd|secret|token|api|key|credential|auth|bearer|private", re.I)
+SECRET_NAMES = re.compile(r"passw|passphrase|pwd|secret|token|api|key|credential|auth(?!or(?!i))|bearer|private", re.I)
 HARMLESS_NAMES = re.compile(r"commit|sha|md5|checksum|digest|uuid|version|card|order|phone|date|build|page|example|sample", re.I)
 SECRET_PATHS = re.compile(r"config|\.env|settings|secret|deploy", re.I)
 HARMLESS_PATHS = re.compile(r"test|example|fixture|docs?/|sample", re.I)
 LETTERS = re.compile(r"[a-z]+")
 
+#: Where ``INTRODUCED`` may match; a search for plain words is several times faster. Both are for lower-cased bytes.
+CUES = re.compile(SECRET_NAMES.pattern.encode() + rb"|akia|asia|aiza|gh[opsu]_|glpat-|sk_live_|xox[bp]-")
+#: A name with a sign, or a plain word for a secret, and the value after it; or a well-known key.
+INTRODUCED = re.compile(
+    rb"(?:(?:" + SECRET_NAMES.pattern.encode() + rb""")[\w-]{0,40}+[\\"'\])]{0,3}+[ \t]*+[=:]{1,3}+>?[ \t]*+"""
+    rb"""|(?<![a-z0-9])(?:passwords?|passwd|passphrase|pwd|secret|token|key|credentials?|bearer)[ \t]++(?![=:]))"""
+    rb"""(?=(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n]))++)(?P=quote)|["'`]?(?P<plain>[^\s"]+))"""
+    rb"""|(?<![a-z0-9])(?=(?P<known>(?:akia|asia|aiza|gh[opsu]_|glpat-|sk_live_|xox[bp]-)[\w-]{12,}))"""
+)
+#: Ends the sentence or the call around a value without quotes, not the value.
+CLOSING = b".,;:)]}>'`"
+
 IS_KEY = np.zeros(256, bool)
 IS_KEY[[c for c in range(128) if chr(c).isalnum() or chr(c) in "_-+/.~"]] = True
 IS_DIGIT = np.zeros(256, bool)
@@ -120,8 +141,8 @@ class SecretModel:
                     np.mean((raw >= 97) & (raw < 123)),
                     np.mean(code == 27),
                     -(share * np.log2(share)).sum(),
-                    self.surprise[code[:-1], code[1:]].mean(),
-                    np.mean((code[1:] == 26) != (code[:-1] == 26)),
+                    self.surprise[code[:-1], code[1:]].sum() / max(1, len(code) - 1),
+                    np.sum((code[1:] == 26) != (code[:-1] == 26)) / max(1, len(code) - 1),
                     self.coverage(f.value),
                     bool(SECRET_NAMES.search(near)),
                     bool(HARMLESS_NAMES.search(near)) + bool(HARMLESS_NAMES.match(f.after.strip())),
@@ -131,35 +152,69 @@ class SecretModel:
             )
         return np.array(rows, float)
 
-    def findings(self, texts: pa.Array, paths: pa.Array) -> Iterator[list[tuple[int, int, float]]]:
-        """For each text (start, end, probability) of its candidates, in bytes."""
+    def findings(self, texts: pa.Array, paths: pa.Array, least: float = 0.5) -> Iterator[list[tuple[int, int, float]]]:
+        """For each text (start, end, probability) of its candidates, in bytes; a secret has at least ``least``."""
         row = 0
         for part in text_slices(texts):
-            key = IS_KEY[part.data]
-            before, after = np.concatenate(([False], key[:-1])), np.append(key[1:], False)
-            edges = part.offsets[:-1][np.diff(part.offsets) > 0]
-            before[edges] = after[edges[1:] - 1] = False
-            start, end = np.flatnonzero(key & ~before), np.flatnonzero(key & ~after) + 1
-            digits = np.concatenate(([0], np.cumsum(IS_DIGIT[part.data])))
-            assigned = ASSIGNS[part.data[np.maximum(start - 1, 0)]] & (start > 0)
-            wanted = (end - start >= SHORTEST) & ((digits[end] > digits[start]) | assigned)
-            start, end = start[wanted], end[wanted]
-            owner = np.searchsorted(part.offsets, start, "right") - 1
-            found, spans = [], []
-            for a, b, i in zip(start.tolist(), end.tolist(), owner.tolist(), strict=True):
+            spans = sorted(_key_runs(part) | _introduced(part))
+            found = []
+            for i, a, b in spans:
                 low, high = int(part.offsets[i]), int(part.offsets[i + 1])
-                value = _decoded(part.data[a:b]).rstrip(".-/")
-                if len(value) >= SHORTEST:
-                    spans.append((i, a - low, a - low + len(value)))
-                    found.append(Finding(paths[row + i].as_py() or "", _decoded(part.data[max(low, a - CONTEXT) : a]), value, _decoded(part.data[b : min(high, b + CONTEXT)]), False))
+                before, after = part.data[max(low, a - CONTEXT) : a], part.data[b : min(high, b + CONTEXT)]
+                found.append(Finding(paths[row + i].as_py() or "", _decoded(before), _decoded(part.data[a:b]), _decoded(after), False))
             out: list[list[tuple[int, int, float]]] = [[] for _ in range(len(part))]
             if found:
                 for (i, a, b), chance in zip(spans, self.forest.chance(self.features(found)), strict=True):
-                    out[i].append((a, b, float(chance)))
-            yield from out
+                    low = int(part.offsets[i])
+                    out[i].append((a - low, b - low, float(chance)))
+            yield from (_apart(own, least) for own in out)
             row += len(part)
 
 
+def _key_runs(part: Texts) -> set[tuple[int, int, int]]:
+    """(text, start, end) of long runs of key-like characters with a digit or right after an assignment."""
+    key = IS_KEY[part.data]
+    before, after = np.concatenate(([False], key[:-1])), np.append(key[1:], False)
+    edges = part.offsets[:-1][np.diff(part.offsets) > 0]
+    before[edges] = after[edges[1:] - 1] = False
+    start, end = np.flatnonzero(key & ~before), np.flatnonzero(key & ~after) + 1
+    digits = np.concatenate(([0], np.cumsum(IS_DIGIT[part.data])))
+    assigned = ASSIGNS[part.data[np.maximum(start - 1, 0)]] & (start > 0)
+    wanted = (end - start >= SHORTEST) & ((digits[end] > digits[start]) | assigned)
+    start, end = start[wanted], end[wanted]
+    owner = np.searchsorted(part.offsets, start, "right") - 1
+    runs = set()
+    for i, a, b in zip(owner.tolist(), start.tolist(), end.tolist(), strict=True):
+        size = len(part.data[a:b].tobytes().rstrip(b".-/"))
+        if size >= SHORTEST:
+            runs.add((i, a, a + size))
+    return runs
+
+
+def _introduced(part: Texts) -> set[tuple[int, int, int]]:
+    """(text, start, end) of the values that a secret-like name introduces, and of well-known keys."""
+    data, values = LOWER[part.data].tobytes(), set()
+    for i, (low, high) in enumerate(pairwise(part.offsets.tolist())):
+        text = data[low:high]
+        for match in filter(None, (INTRODUCED.match(text, cue.start()) for cue in CUES.finditer(text))):
+            start, end = match.span(match.lastgroup)
+            if match.lastgroup == "plain":
+                end = start + len(match["plain"].rstrip(CLOSING))
+            if end > start:
+                values.add((i, low + start, low + end))
+    return values
+
+
+def _apart(found: list[tuple[int, int, float]], least: float) -> list[tuple[int, int, float]]:
+    """Of candidates that overlap only one: secrets before others, then the longest."""
+    kept: list[tuple[int, int, float]] = []
+    for own in sorted(found, key=lambda f: (f[2] < least, f[0] - f[1], f[0])):
+        at = bisect(kept, own)
+        if (at == 0 or kept[at - 1][1] <= own[0]) and (at == len(kept) or own[1] <= kept[at][0]):
+            kept.insert(at, own)
+    return kept
+
+
 def learn_secrets(docs: DataFrame, findings: list[Finding] | None = None) -> SecretModel:
     """Count the corpus's words and transitions, and train the forest on labelled findings.
 
@@ -186,7 +241,7 @@ def find_secrets(model: SecretModel, text: Column | str, path: Column | str) ->
         rows = []
         for i, found in enumerate(model.findings(texts, paths)):
             raw = texts[i].as_py().encode() if found else b""
-            rows.append([(len(raw[:a].decode()), b - a, chance) for a, b, chance in found])
+            rows.append([(len(raw[:a].decode()), len(raw[a:b].decode()), chance) for a, b, chance in found])
         return pa.array([[dict(zip(("start", "length", "probability"), f, strict=True)) for f in r] for r in rows], FOUND)
 
     return F.arrow_udf(find, "array<struct<start: int, length: int, probability: double>>")(text, path)
@@ -197,7 +252,7 @@ def mask_secrets(model: SecretModel, text: Column | str, path: Column | str, lea
 
     def mask(texts: pa.Array, paths: pa.Array) -> pa.Array:
         changed = texts.to_pylist()
-        for i, found in enumerate(model.findings(texts, paths)):
+        for i, found in enumerate(model.findings(texts, paths, least)):
             found = [f for f in found if f[2] >= least]
             if found:
                 raw = changed[i].encode()
