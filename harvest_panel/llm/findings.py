@@ -49,6 +49,11 @@ HARMLESS = [
     ("commit ", HEX, 40, 40, ""),
     ("sha256: ", HEX, 64, 64, ""),
     ("checksum=", HEX, 32, 40, ""),
+    ('commit = "', HEX, 40, 40, ""),
+    ('checksum = "', HEX, 32, 64, ""),
+    ('"sha256": "', HEX, 64, 64, ""),
+    ('digest = "', ALNUM + "+/", 24, 44, ""),
+    ('uuid = "', HEX + "-", 36, 36, ""),
     ("card ", string.digits, 15, 16, "4"),
     ("", string.digits, 12, 16, ""),
     ("order ", string.digits + "-", 12, 18, ""),

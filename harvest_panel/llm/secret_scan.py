@@ -46,6 +46,8 @@ HARMLESS_NAMES = re.compile(r"commit|sha|md5|checksum|digest|uuid|version|card|o
 SECRET_PATHS = re.compile(r"config|\.env|settings|secret|deploy", re.I)
 HARMLESS_PATHS = re.compile(r"test|example|fixture|docs?/|sample", re.I)
 LETTERS = re.compile(r"[a-z]+")
+#: Without the signs, quotes and spaces that part a name from its value.
+NAME = re.compile(r"[\w.-]+")
 
 #: Where ``INTRODUCED`` may match; a search for plain words is several times faster. Both are for lower-cased bytes.
 CUES = re.compile(SECRET_NAMES.pattern.encode() + rb"|akia|asia|aiza|gh[opsu]_|glpat-|sk_live_|xox[bp]-")
@@ -129,8 +131,7 @@ class SecretModel:
         rows = []
         for f in found:
             raw = np.frombuffer(f.value.encode(), np.uint8)
-            code, before = CLASS[raw], f.before.split()[-2:]
-            near = " ".join(before)
+            code, near = CLASS[raw], " ".join(NAME.findall(f.before)[-2:])
             _, n = np.unique(raw, return_counts=True)
             share = n / len(raw)
             rows.append(
