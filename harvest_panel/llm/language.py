@@ -30,8 +30,8 @@ PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 SPACE = 32
 CODE_BITS = 21
-#: Letters of the basic plane; those beyond it are rare scripts, all taken as letters.
-IS_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
+#: By code point, about 1 MB; emoji lie among the letters of rare scripts.
+IS_LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def letter_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +42,7 @@ def letter_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         parts.append(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32))
     offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
     codes = np.concatenate(parts)
-    letter = IS_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = IS_LETTER[codes]
     codes = np.where(letter, codes, SPACE).astype(np.int64)
     # Each text begins with a space, so a space after a space is always within one text.
     keep = letter.copy()
