@@ -55,10 +55,10 @@ def vector_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_tokens_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """All documents as token ids in packed training rows."""
+    """All documents as token ids in packed training rows; ids are uint32 if the vocabulary has more than 65,536 pieces."""
     docs = read_table(spark, base_dir, "documents")
     model = read_piece_model(model_path or default_piece_model())
-    return pack_sequences(docs.select("doc_id", encode_pieces(model, "text").alias("ids")))
+    return pack_sequences(docs.select("doc_id", encode_pieces(model, "text").alias("ids")), wide=len(model.spelling_size) > 1 << 16)
 
 
 def piece_encoding_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

@@ -139,7 +139,7 @@ def pack_block(ids: np.ndarray, sizes: np.ndarray, doc_ids: pa.Array, row_length
 
 
 def pack_sequences(sequences: DataFrame, row_length: int = ROW_LENGTH, pad: int = 0, wide: bool = False) -> DataFrame:
-    """Packed rows of ``sequences`` (doc_id, ids); ids are stored as uint16, or as uint32 if ``wide``."""
+    """Packed rows of ``sequences`` (doc_id, ids); ids are stored as uint16, or as uint32 if ``wide``; one that doesn't fit is an error."""
     kind = np.uint32 if wide else np.uint16
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,8 @@ def pack_sequences(sequences: DataFrame, row_length: int = ROW_LENGTH, pad: int
             docs, lists = batch.column("doc_id"), batch.column("ids")
             sizes, at = pc.list_value_length(lists).to_numpy().astype(np.int64), 0
             ends = np.cumsum(sizes)
-            flat = lists.flatten().to_numpy().astype(kind)
+            # The cast fails on an id that doesn't fit.
+            flat = lists.flatten().cast(pa.from_numpy_dtype(kind)).to_numpy()
             while at < len(sizes):
                 begin = ends[at] - sizes[at]
                 to = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_TOKENS - tokens, "right")))
