@@ -32,10 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near-duplicate documents only the one with the smallest id stays; rows without an id all stay."""
+    """Of near-duplicate documents only the one with the smallest id stays; rows without an id all stay.
+
+    Rows that share an id but not their text all stay with it. Of rows equal in
+    both, the one with the smallest other columns stays.
+    """
     kept = stored(near_duplicates(docs).where("kept and doc_id is not null").select("doc_id"), "kept_ids")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    named = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(others).alias("others"))
+    return named.select("doc_id", "text", "others.*").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
