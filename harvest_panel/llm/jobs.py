@@ -12,6 +12,7 @@ from harvest_panel.llm.near_duplicates import near_duplicates
 from harvest_panel.llm.packing import pack_sequences
 from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
 from harvest_panel.llm.quality import judge_by_host
+from harvest_panel.llm.repeated_passages import remove_repeated_passages
 from harvest_panel.llm.secret_scan import find_secrets, learn_secrets
 from harvest_panel.llm.toxicity import score_toxicity
 from harvest_panel.llm.vectors import integer_vector, nearest_by_score
@@ -89,3 +90,9 @@ def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
     found = docs.select("doc_id", F.explode(find_secrets(learn_secrets(docs), "text", "source")).alias("f"))
     return found.select("doc_id", "f.*", (F.col("f.probability") >= 0.5).alias("is_secret"))
+
+
+def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the 200-byte passages that stand anywhere else too."""
+    found = remove_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

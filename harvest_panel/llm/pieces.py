@@ -32,7 +32,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from harvest_panel.llm.text import BASE, Texts, mix, over_slices, running_hash, span_hashes
+from harvest_panel.llm.text import BASE, Texts, mix, over_slices, running_hash, span_hashes, spread
 
 BLANK = 0x2581
 LONG_WORD = 256
@@ -45,12 +45,6 @@ UNIGRAM = 1
 IDS = pa.list_(pa.int32())
 
 
-def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indices first[i], first[i] + 1, ... for sizes[i] places, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def _extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The hashes of substrings that are one character longer."""
     return (hashes + codes + np.uint64(1)) * np.uint64(BASE)
