@@ -256,8 +256,10 @@ def repeated_text_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= length).select(*_key(F.col("text")), F.col("text").alias("content"))
     places = texts.mapInArrow(_places(length), PLACES_DDL).withColumn("copies", F.lit(1))
     anchors = stored(_counted(places, "anchor", "stretch"), "repeated_anchors")
-    where = ["text", "n_bytes", "at", "size", "shift", "anchor", "stretch", "mixed"]
-    repeated = stored(places.join(anchors, "anchor").groupBy(where).agg(F.sum("copies").alias("copies")), "repeated_stretches")
+    # A place in a text settles the rest. Grouped by it alone, the rows are dealt anew, so Spark can split the join's hot anchors.
+    rest = [F.min(c).alias(c) for c in ("size", "shift", "anchor", "stretch", "mixed")]
+    repeated = places.join(anchors, "anchor").groupBy("text", "n_bytes", "at").agg(*rest, F.sum("copies").alias("copies"))
+    repeated = stored(repeated, "repeated_stretches")
 
     # Of each stretch that has to be compared, one copy is cut from one text.
     samples = repeated.where("mixed").groupBy("anchor", "stretch").agg(F.sum("copies").alias("copies"), F.min(F.struct("text", "n_bytes", "at", "size", "shift")).alias("place"))
