@@ -295,7 +295,8 @@ def encode_pieces(model: PieceModel, text: Column | str) -> Column:
         return over_slices(column, model.encode, IDS)
 
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.isNotNull(), F.arrow_udf(encode, "array<int>")(text))
+    # A filter on the ids would otherwise be pushed below the encoding and encode every text a second time.
+    return F.when(text.isNotNull(), F.arrow_udf(encode, "array<int>").asNondeterministic()(text))
 
 
 def decode_pieces(model: PieceModel, ids: Column | str) -> Column:
