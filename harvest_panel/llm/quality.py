@@ -37,6 +37,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.30
 MAX_SYMBOLS = 0.10
 MAX_HOST_RATE = 0.5
+#: Bounds of the prior's weight in documents. Where hosts differ no more than by chance, it has the most.
+LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1e6
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COUNTS_TYPE = pa.struct([(name, pa.int64()) for name in COUNTS])
@@ -136,9 +138,9 @@ def host_rates(judged: DataFrame) -> DataFrame:
 
     def drawn_in(r: str) -> Column:
         noise = mean[r] * (1 - mean[r])
-        between = F.greatest(F.col(f"spread_{r}") - noise * F.col("all_hosts"), F.lit(0.0)) / F.col("all_docs")
-        weight = F.least(F.greatest(F.try_divide(noise, between) - 1, F.lit(1.0)), F.lit(1e6))
-        weight = F.coalesce(weight, F.lit(1e6))
+        # Null where every host has one document, as they tell nothing about hosts.
+        between = F.try_divide(F.col(f"spread_{r}") - noise * F.col("all_hosts"), F.col("all_docs") - F.col("all_hosts"))
+        weight = F.when(between > 0, F.least(F.greatest(noise / between - 1, F.lit(LEAST_WEIGHT)), F.lit(MOST_WEIGHT))).otherwise(MOST_WEIGHT)
         return (F.col(r) + weight * mean[r]) / (F.col("n_docs") + weight)
 
     return hosts.select("host", "n_docs", *[drawn_in(r).alias(f"{r}_rate") for r in RULES])
