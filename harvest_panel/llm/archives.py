@@ -39,6 +39,7 @@ INDEX = "indexes/index.cdxj"
 MIN_REVISIT_BYTES = 100
 RANGE_BYTES = 8 << 20
 TAIL_BYTES = 1 << 16
+RANGES_PER_TASK, PACKAGES_PER_TASK = 16, 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_DATE = "1970-01-01T00:00:00Z"
 
@@ -247,12 +248,22 @@ def _read(folder: str):
     return read
 
 
+def _spread(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """The rows of a stored table over all cores, or over more tasks if there are many.
+
+    A row stands for megabytes to read. Spark knows only its own few bytes and would put them all in one task.
+    """
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(n, cores), n // rows_per_task))
+
+
 def read_archives(folder: str, files: DataFrame) -> DataFrame:
     """Every record of the packages in ``folder`` that ``files`` names (column file).
 
     Returns page_id, url, record_type, refers_to, payload_digest,
     payload_bytes and payload, which is null for a revisit.
     """
-    ranges = stored(files.select("file").repartition("file").mapInArrow(_locate(folder), "file string, start long, lengths array<long>"), "record_ranges")
+    places = _spread(files.select("file"), PACKAGES_PER_TASK).mapInArrow(_locate(folder), "file string, start long, lengths array<long>")
     kinds = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
-    return ranges.repartition("file", "start").mapInArrow(_read(folder), kinds)
+    return _spread(stored(places, "record_ranges"), RANGES_PER_TASK).mapInArrow(_read(folder), kinds)
