@@ -52,6 +52,7 @@ NAME = re.compile(r"[\w.-]+")
 #: Where ``INTRODUCED`` may match; a search for plain words is several times faster. Both are for lower-cased bytes.
 CUES = re.compile(SECRET_NAMES.pattern.encode() + rb"|akia|asia|aiza|gh[opsu]_|glpat-|sk_live_|xox[bp]-")
 #: A name with a sign, or a plain word for a secret, and the value after it; or a well-known key.
+#: The name may go on for 40 signs after its telling part; the value after a longer one has to stand out by itself.
 INTRODUCED = re.compile(
     rb"(?:(?:" + SECRET_NAMES.pattern.encode() + rb""")[\w-]{0,40}+[\\"'\])]{0,3}+[ \t]*+[=:]{1,3}+>?[ \t]*+"""
     rb"""|(?<![a-z0-9])(?:passwords?|passwd|passphrase|pwd|secret|token|key|credentials?|bearer)[ \t]++(?![=:]))"""
