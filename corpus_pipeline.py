@@ -15,7 +15,7 @@ from harvest_panel.llm.mixing import mixed_documents
 from harvest_panel.llm.near_duplicates import near_duplicates
 from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
 from harvest_panel.llm.secret_scan import learn_secrets, mask_secrets
-from harvest_panel.llm.tables import stored
+from harvest_panel.llm.tables import bound_text_batches, stored
 from harvest_panel.sources.tables import read_table
 
 #: A text that shares less than this with every language's profile is in none of them.
@@ -24,6 +24,7 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts in none of the corpus's languages, and name the language where it was missing."""
+    bound_text_batches(spark)
     found = identify_languages(docs, docs)
     known = (F.col("prediction.lang") != UNDETERMINED) & (F.col("prediction.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(
@@ -37,6 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     Rows that share an id but not their text all stay with it. Of rows equal in
     both, the one with the smallest other columns stays.
     """
+    bound_text_batches(spark)
     kept = stored(near_duplicates(docs).where("kept and doc_id is not null").select("doc_id"), "kept_ids")
     others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
     named = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(others).alias("others"))
@@ -45,6 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace passwords, tokens and keys in the texts by a mask."""
+    bound_text_batches(spark)
     masked = docs.withColumn("text", mask_secrets(learn_secrets(docs), "text", "source"))
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
@@ -56,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to exactly its text."""
+    bound_text_batches(spark)
     model = read_piece_model(default_piece_model())
     encoded = docs.select("doc_id", "lang", "source", "text", encode_pieces(model, "text").alias("ids"))
     exact = decode_pieces(model, "ids").eqNullSafe(F.col("text"))
