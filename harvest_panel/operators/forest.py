@@ -13,18 +13,19 @@ give the same forest regardless of how the input arrived.
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.operators.evaluation import error_metrics
-from harvest_panel.operators.statistics import with_global_rank
+from harvest_panel.operators.statistics import exact_quantiles, with_global_rank
 from harvest_panel.session import reliable_checkpoint
+from harvest_panel.sources.runs import latest_run, new_run
 
 INDEX_COL = "state_index"
 MEAN_COL = "region_mean"
@@ -122,12 +123,15 @@ def score_holdout(model: YieldForest, panel: DataFrame, config: PanelConfig = DE
 
 
 def save_model(model: YieldForest, path: str) -> None:
-    """Store the forest in MLlib's format with its region means beside it; an earlier copy at ``path`` is an error."""
+    """Make this the current model at ``path``: the forest in MLlib's format, then its region means beside it."""
+    path = new_run(path)
     model.pipeline.write().save(f"{path}/forest")
     model.region_means.withColumn("overall_mean", F.lit(model.overall_mean)).write.parquet(f"{path}/region_means")
 
 
 def load_model(spark: SparkSession, path: str) -> YieldForest:
+    """The model last saved at ``path``."""
+    path = latest_run(spark, path, "region_means/")
     means = spark.read.parquet(f"{path}/region_means")
     overall = means.select("overall_mean").first()
     return YieldForest(PipelineModel.load(f"{path}/forest"), means.drop("overall_mean"), overall[0] if overall else 0.0)
@@ -168,3 +172,51 @@ def evaluate_holdout(model: YieldForest, panel: DataFrame, baseline: DataFrame,
     forest = error_metrics(score_holdout(model, panel, config), predicted="prediction")
     base_rmse = error_metrics(baseline, with_r2=False).select("rmse").scalar()
     return forest.select("n", "mae", "rmse", "r2", base_rmse.alias("baseline_rmse"))
+
+
+def prediction_ranges(
+    model: YieldForest, panel: DataFrame, coverage: float = 0.9, held_back: int = 5, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """Holdout predictions with a range meant to hold the actual yield in ``coverage`` of all cases.
+
+    A second forest is fitted without the last ``held_back`` training years.
+    Its errors there, relative to its predictions, stand for those on the
+    holdout: the range is as wide as the ``coverage`` quantile of them, times the
+    prediction, so regions that report in other units get ranges of their own size.
+    """
+    lo, hi = config.train_years
+    earlier = replace(config, train_years=(lo, hi - held_back), holdout_years=(hi - held_back + 1, hi))
+    tried = score_holdout(train_forest(panel, params, earlier), panel, earlier).where("actual is not null and prediction > 0")
+    errors = reliable_checkpoint(tried.select((F.abs(F.col("actual") - F.col("prediction")) / F.col("prediction")).alias("error")))
+    n = errors.count()
+    # One more error, the new one, is as likely to lie anywhere among the known.
+    level = min(1.0, coverage * (n + 1) / max(n, 1))
+    reach = F.abs("prediction") * F.coalesce(exact_quantiles(errors, ["error"], [level]).select("value").scalar(), F.lit(0.0))
+    ranged = score_holdout(model, panel, config).withColumn("reach", reach)
+    ranged = ranged.select("*", (F.col("prediction") - F.col("reach")).alias("lower"), (F.col("prediction") + F.col("reach")).alias("upper"))
+    covered = F.coalesce(F.col("actual").between(F.col("lower"), F.col("upper")), F.lit(False))
+    return ranged.select(config.entity, config.year, "actual", "prediction", "lower", "upper", covered.alias("covered"))
+
+
+def permutation_importance(model: YieldForest, panel: DataFrame, seed: int = 17, config: PanelConfig = DEFAULT) -> DataFrame:
+    """How much the holdout error grows when one input's values are put into random order across all holdout rows.
+
+    Rows are numbered in two orders, and each takes the input of the row that has
+    its number in the other one. So the reordering is distributed and exact.
+    """
+    inputs = [config.entity, config.year, config.temp, config.rain]
+    rows = holdout_rows(panel, config).select(*inputs, config.target)
+    rows = with_global_rank(rows.withColumn("_key", F.xxhash64(F.lit(seed), *config.keys)), "_key", "_place")
+    rows = reliable_checkpoint(with_global_rank(rows.withColumn("_key", F.xxhash64(F.lit(seed + 1), *config.keys)), "_key", "_other"))
+    others = rows.select(F.col("_other").alias("_place"), *[F.col(c).alias(f"_{c}") for c in inputs])
+    scored = predict(model, rows.join(others, "_place"), "_as_is", config)
+    for i, name in enumerate(inputs):
+        swapped = scored.withColumnsRenamed({name: "_own", f"_{name}": name})
+        scored = predict(model, swapped, f"_p{i}", config).withColumnsRenamed({name: f"_{name}", "_own": name})
+    scored = reliable_checkpoint(scored)
+
+    def rmse(column: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(column) - F.col(config.target), 2)))
+
+    errors = scored.agg(rmse("_as_is").alias("rmse"), F.array(*[F.struct(F.lit(c).alias("Feature"), rmse(f"_p{i}").alias("rmse_permuted")) for i, c in enumerate(inputs)]).alias("each"))
+    return errors.select("rmse", F.explode("each").alias("e")).select("e.Feature", "rmse", "e.rmse_permuted", (F.col("e.rmse_permuted") - F.col("rmse")).alias("Importance"))

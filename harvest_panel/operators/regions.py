@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvest_panel.functions import normalize_key
@@ -41,3 +41,33 @@ def attach_coordinates(yields: DataFrame, locations: DataFrame, entity: str = "S
     """Covered regions with their centroid, ready to be requested."""
     regions = yields.select(entity).distinct()
     return regions.join(locations.select(entity, "lat", "lon"), entity)
+
+
+def _one_character_less(word: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.char_length(word)), lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.char_length(word))))
+
+
+def _shortened(word: Column) -> Column:
+    """Hashes of ``word`` with up to two characters left out."""
+    once = _one_character_less(word)
+    return F.array_distinct(F.transform(F.concat(F.array(word), once, F.flatten(F.transform(once, _one_character_less))), lambda spelling: F.xxhash64(spelling)))
+
+
+def suggest_centroids(yields: DataFrame, locations: DataFrame, entity: str = "State", max_edits: int = 2) -> DataFrame:
+    """For each yield region without a location, the located regions with the most similar names, up to two edits away.
+
+    Names within two edits share a spelling once up to two characters are left
+    out of each, so candidates meet in a join on such spellings instead of in
+    all pairs. ``has_yield`` tells whether the candidate reports yields itself.
+    """
+    if not 0 < max_edits <= 2:
+        raise ValueError("names are compared up to two edits")
+    unplaced = uncovered_regions(yields, locations, entity).select(entity, F.explode(_shortened(F.col(entity))).alias("spelling"))
+    named = locations.select(F.col(entity).alias("candidate"), F.explode(_shortened(F.col(entity))).alias("spelling"))
+    pairs = unplaced.join(named, "spelling").select(entity, "candidate").distinct()
+    near = pairs.withColumn("edits", F.levenshtein(entity, "candidate")).where(F.col("edits") <= max_edits)
+    best = near.groupBy(entity).agg(F.min("edits").alias("edits"))
+    places = locations.select(F.col(entity).alias("candidate"), "lat", "lon")
+    reporting = yields.select(F.col(entity).alias("candidate")).distinct().withColumn("has_yield", F.lit(True))
+    chosen = near.join(best, [entity, "edits"]).join(places, "candidate").join(reporting, "candidate", "left")
+    return chosen.select(entity, "candidate", "edits", "lat", "lon", F.coalesce("has_yield", F.lit(False)).alias("has_yield"))

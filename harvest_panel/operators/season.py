@@ -198,3 +198,26 @@ def season_quality(weather: DataFrame, months: Sequence[int] = DEFAULT.season_mo
         F.sum("fill_rows").cast("bigint").alias("fill_rows"),
     )
     return counted.withColumn("flagged", F.greatest("missing_months", "repeated_months", "fill_rows") > 0)
+
+
+def season_as_of(
+    moments: DataFrame, weather: DataFrame, at: str, months: Sequence[int] = DEFAULT.season_months, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """``moments`` (with State and Year) and the day-weighted season features from rows that had landed by the time in ``at``.
+
+    ``months_known`` counts the months among these rows, ``rows_later`` the
+    season's rows that landed afterwards. Each moment's rows are summed up as
+    they are joined, so a season with many deliveries is never gathered.
+    """
+    loaded = weather.select(normalized_entity("State").alias("State"), "Year", "Month", "T2M", "PRECTOTCORR", "loaded_at").where(complete_flag())
+    rows = filter_season(loaded, months).select(
+        "State", "Year", "T2M", "loaded_at",
+        (F.col("PRECTOTCORR") * days_in_month("Year", "Month")).alias("_rain"), F.call_function("shiftleft", F.lit(1), F.col("Month")).alias("_month"),
+    )
+    known = F.col("loaded_at") <= F.col(at)
+    return moments.join(rows, ["State", "Year"], "left").groupBy(*moments.columns).agg(
+        F.avg(F.when(known, F.col("T2M"))).alias(config.temp),
+        F.sum(F.when(known, F.col("_rain"))).alias(config.rain),
+        F.coalesce(F.bit_count(F.bit_or(F.when(known, F.col("_month")))), F.lit(0)).cast("int").alias("months_known"),
+        F.count_if(F.col("loaded_at") > F.col(at)).alias("rows_later"),
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.operators.cleaning import clean_yield, parse_yield_values, unit_consistency, yield_reject_report
+from harvest_panel.operators.level_breaks import yield_level_breaks
 from harvest_panel.operators.regions import normalize_region_keys
-from harvest_panel.plans.common import job_folder, report, store, table
+from harvest_panel.plans.common import clean_yields, job_folder, report, store, table
 from harvest_panel.sources.csv_io import ORDER_COLUMN, read_csv_table, write_csv_table
 from harvest_panel.sources.tables import column_presence
 
@@ -60,3 +61,8 @@ def csv_roundtrip_yield_export_job(spark: SparkSession, base_dir: str, out_dir:
 def unit_consistency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regions' stated units and the scale of their yields."""
     return unit_consistency(table(spark, base_dir, "yield_export"))
+
+
+def yield_level_breaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of years in which a region's yields keep their level against all others."""
+    return yield_level_breaks(clean_yields(spark, base_dir))

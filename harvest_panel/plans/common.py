@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.panel import build_panel, build_panel_rate_sum
 from harvest_panel.session import run_folder
+from harvest_panel.sources.runs import latest_run, new_run
 from harvest_panel.sources.tables import read_table
 
 log = logging.getLogger("harvest_panel")
+if not log.handlers:
+    # The jobs' reports are shown without any setting; a program that wants them elsewhere replaces the handler.
+    log.addHandler(logging.StreamHandler(sys.stderr))
+    log.setLevel(logging.INFO)
+    log.propagate = False
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,14 +39,20 @@ def rate_sum_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table to ``path`` and return it read back; a table already there is an error.
+    """Make ``df`` the current Parquet table at ``path``, in place of an earlier run's, and return it read back.
 
     Reading back cuts the lineage, so later steps start from the stored
     files instead of recomputing the plan.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    run = new_run(path)
+    out.write.parquet(run)
+    return df.sparkSession.read.parquet(run)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``store`` last wrote to ``path``."""
+    return spark.read.parquet(latest_run(spark, path))
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:

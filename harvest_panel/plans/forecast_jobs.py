@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvest_panel.functions import normalized_entity
 from harvest_panel.operators import evaluation as ev
+from harvest_panel.operators.combination import combined_forecast
+from harvest_panel.operators.season import season_as_of
 from harvest_panel.plans.common import clean_yields, job_folder, panel, table
 from harvest_panel.streaming.store import KeyedStore
 
@@ -57,3 +60,14 @@ def region_mean_baseline_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def baseline_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pooled holdout metrics of the per-region-mean baseline."""
     return ev.error_metrics(ev.region_mean_baseline(panel(spark, base_dir)))
+
+
+def combined_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One forecast per region and year from those of all models, weighted by earlier years."""
+    return combined_forecast(_points(spark, base_dir))
+
+
+def forecast_weather_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each submitted forecast with the season weather that had arrived when it was issued."""
+    issued = table(spark, base_dir, "yield_forecasts").select("forecast_id", "model", normalized_entity("State").alias("State"), "Year", "issued_at")
+    return season_as_of(issued, table(spark, base_dir, "monthly_weather"), "issued_at")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.operators.cleaning import clean_yield
+from harvest_panel.operators.gaps import fill_weather_gaps
 from harvest_panel.operators.panel import join_panel
-from harvest_panel.operators.regions import attach_coordinates, covered_regions, uncovered_regions
+from harvest_panel.operators.regions import attach_coordinates, covered_regions, suggest_centroids, uncovered_regions
 from harvest_panel.operators.season import season_day_weighted, season_null_tolerant
 from harvest_panel.plans.common import job_folder, report, store, table
 from harvest_panel.sources.locations import location_dimension
@@ -49,6 +50,21 @@ def attach_coordinates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return attach_coordinates(_yields(spark, base_dir), _locations(spark, base_dir))
 
 
+def suggest_centroids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known regions whose names a region without a centroid may misspell."""
+    return suggest_centroids(_yields(spark, base_dir), _locations(spark, base_dir))
+
+
+def fill_weather_gaps_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete monthly weather of all known regions; stores it and its season features."""
+    folder = job_folder(spark, "fill_weather_gaps", out_dir)
+    filled = fill_weather_gaps(table(spark, base_dir, "monthly_weather"), _locations(spark, base_dir))
+    monthly = store(filled, f"{folder}/monthly_weather", ["State", "Year", "Month"])
+    report("monthly_weather", monthly)
+    report("season_features", store(season_day_weighted(monthly), f"{folder}/season_features"))
+    return monthly
+
+
 def parse_point_payloads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored response with its parsed period maps."""
     parsed = parse_point_payloads(table(spark, base_dir, "power_responses"))

@@ -49,16 +49,16 @@ def save_load_model_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return fo.compare_saved(model, fo.load_model(spark, path), p)
 
 
-def score_holdout_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forest predictions for every holdout panel row."""
+def score_holdout_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predictions for every holdout panel row, by the model saved at ``model_path`` or a forest trained now."""
     p = stored_panel(spark, base_dir)
-    return fo.score_holdout(fo.train_forest(p), p)
+    return fo.score_holdout(_scoring_model(spark, p, model_path), p)
 
 
-def holdout_point_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_point_predictions_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Each region's latest holdout row predicted and compared with the actual."""
     p = stored_panel(spark, base_dir)
-    scored = fo.predict(fo.train_forest(p), latest_holdout_row(p))
+    scored = fo.predict(_scoring_model(spark, p, model_path), latest_holdout_row(p))
     return scored.select(
         "State", "Year", "avg_temp_growing", "total_rain_growing", "actual", "prediction",
         F.abs(F.col("prediction") - F.col("actual")).alias("abs_error"),
@@ -94,14 +94,14 @@ def score_scenarios(requests: DataFrame, p: DataFrame, model: fo.YieldForest, co
 def whatif_scoring_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Bulk what-if scenarios scored with the model saved at ``model_path``, or with a forest trained now."""
     p = stored_panel(spark, base_dir)
-    model = fo.load_model(spark, model_path) if model_path else fo.train_forest(p)
+    model = _scoring_model(spark, p, model_path)
     return score_scenarios(table(spark, base_dir, "whatif_requests"), p, model)
 
 
-def forest_vs_forecasts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def forest_vs_forecasts_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Holdout errors of each submitted model and of the forest, on the region-years that both predict."""
     current = forecast_latest(table(spark, base_dir, "yield_forecasts")).where("predicted is not null and not isnan(predicted)")
-    both = reliable_checkpoint(current.select("model", "State", "Year", "predicted").join(score_holdout_job(spark, base_dir), ["State", "Year"]))
+    both = reliable_checkpoint(current.select("model", "State", "Year", "predicted").join(score_holdout_job(spark, base_dir, model_path), ["State", "Year"]))
     submitted, forest = error_metrics(both, ["model"]), error_metrics(both, ["model"], predicted="prediction")
     names = ["mae", "rmse", "r2"]
     compared = submitted.select("model", "n", *[F.col(c).alias(f"model_{c}") for c in names]).join(
@@ -138,3 +138,19 @@ def walk_forward_backtest_job(spark: SparkSession, base_dir: str, config: PanelC
                 scores.select(F.lit(year).alias("Year"), F.lit(train_rows).cast("long").alias("train_rows"), "n", "mae", "rmse", "baseline_rmse")
             )
     return reduce(DataFrame.unionByName, results)
+
+
+def _scoring_model(spark: SparkSession, p: DataFrame, model_path: str | None) -> fo.YieldForest:
+    return fo.load_model(spark, model_path) if model_path else fo.train_forest(p)
+
+
+def prediction_ranges_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Holdout predictions, each with a range that holds the actual yield nine times in ten."""
+    p = stored_panel(spark, base_dir)
+    return fo.prediction_ranges(_scoring_model(spark, p, model_path), p)
+
+
+def permutation_importance_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """How much the forest's holdout error grows when one input is scrambled."""
+    p = stored_panel(spark, base_dir)
+    return fo.permutation_importance(_scoring_model(spark, p, model_path), p)

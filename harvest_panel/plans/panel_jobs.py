@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from harvest_panel.config import DEFAULT
 from harvest_panel.operators import profile
 from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.panel import join_panel, panel_unmatched
-from harvest_panel.operators.season import season_day_weighted, season_quality, season_rate_sum
+from harvest_panel.operators.season import complete_weather, season_day_weighted, season_quality, season_rate_sum
 from harvest_panel.plans.common import job_folder, log, panel, rate_sum_panel, report, store, table
 from harvest_panel.sources.csv_io import read_csv_table, write_csv_table
 from harvest_panel.sources.tables import REQUIRED_COLUMNS, require_columns
@@ -45,6 +47,34 @@ def build_panel_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return stored
 
 
+def _stage_report(stage: str, df: DataFrame) -> DataFrame:
+    """One row: rows, regions, year range and, where the table has it, range of season rain."""
+    rain = F.col(DEFAULT.rain) if DEFAULT.rain in df.columns else F.lit(None).cast("double")
+    return df.agg(
+        F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"), F.count_distinct(DEFAULT.entity).alias("regions"),
+        F.min(DEFAULT.year).cast("int").alias("first_year"), F.max(DEFAULT.year).cast("int").alias("last_year"),
+        F.min(rain).alias("min_rain"), F.max(rain).alias("max_rain"),
+    )
+
+
+def publish_panel_tables_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean yields, season features and the panel, stored under these names in ``out_dir``; returns and shows the run's report.
+
+    A further run to the same place renews all three. ``read_stored`` finds the current ones.
+    """
+    raw, weather = _inputs(spark, base_dir)
+    folder = job_folder(spark, "publish_panel_tables", out_dir)
+    yields = store(clean_yield(raw), f"{folder}/clean_yield", PANEL_ORDER)
+    features = store(season_day_weighted(weather), f"{folder}/season_weather", PANEL_ORDER)
+    built = store(join_panel(yields, features), f"{folder}/panel", PANEL_ORDER)
+    stages = {"clean_yield": yields, "monthly_weather": complete_weather(weather), "season_weather": features, "panel": built}
+    result = store(reduce(DataFrame.unionByName, [_stage_report(s, df) for s, df in stages.items()]), f"{folder}/run_report")
+    # Four rows.
+    for r in result.collect():
+        log.info("%s: %d rows, %d regions, years %s to %s, season rain %s to %s mm", *r)
+    return result
+
+
 def build_panel_rate_sum_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The panel with rain as a plain sum of rates; stores the features and the panel."""
     raw, weather = _inputs(spark, base_dir)

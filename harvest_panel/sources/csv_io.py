@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvest_panel.sources.tables import null_tokens_to_null
+from harvest_panel.sources.runs import latest_run, new_run
+from harvest_panel.sources.tables import lacking, null_tokens_to_null
 
 # Texts read as missing, as common CSV readers do.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A")
@@ -32,13 +33,13 @@ _WRITE_OPTIONS = {
 
 
 def write_csv_table(df: DataFrame, path: str, order_by: Iterable[str] | None = None) -> None:
-    """Overwrite ``path`` with a headered CSV directory, one part file per partition.
+    """Make ``df`` the current headered CSV table at ``path``, one part file per partition; a later run renews it.
 
     With ``order_by`` the rows are range-partitioned and sorted first, so part
     file names ascend with the sort key and a reader can recover the order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.options(**_WRITE_OPTIONS).csv(path)
+    out.write.options(**_WRITE_OPTIONS).csv(new_run(path))
 
 
 def read_csv_table(
@@ -48,7 +49,7 @@ def read_csv_table(
     missing_tokens: Iterable[str] = MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a headered CSV as text, binding columns by header name.
+    """Read a headered CSV as text, binding columns by header name; of a renewed table, the latest run.
 
     Adds ``_source_order``, a sortable key of (file name, offset, position in
     split) that reproduces file order, captured at the scan before any shuffle.
@@ -61,12 +62,12 @@ def read_csv_table(
         .option("inferSchema", "false")
         .option("multiLine", "true" if multiline else "false")
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .csv(latest_run(spark, path))
     )
     names = list(columns) if columns is not None else raw.columns
     missing = [c for c in names if c not in raw.columns]
     if missing:
-        raise ValueError(f"CSV {path}: missing expected columns {missing}; found columns {raw.columns}")
+        raise ValueError(lacking(f"CSV {path}", missing, raw.columns))
     ordered = raw.select(
         *[F.col(f"`{c}`").alias(c) for c in names],
         F.struct(

@@ -23,6 +23,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def lacking(table: str, missing: Iterable[str], found: Iterable[str]) -> str:
+    return f"{table} lacks {', '.join(missing)}; its columns are {', '.join(found)}"
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], table: str = "input") -> DataFrame:
     """Return ``df`` unchanged, or raise ``ValueError`` naming missing and found columns.
 
@@ -31,7 +35,7 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "input")
     found = list(df.columns)
     missing = [c for c in columns if c not in found]
     if missing:
-        raise ValueError(f"{table}: missing expected columns {missing}; found columns {found}")
+        raise ValueError(lacking(table, missing, found))
     return df
 
 
@@ -53,7 +57,7 @@ def column_presence(
             rows.append((table, c, c in found))
         missing = [c for c in cols if c not in found]
         if missing:
-            problems.append(f"{table}: missing expected columns {missing}; found columns {found}")
+            problems.append(lacking(table, missing, found))
     if fail and problems:
         raise ValueError("; ".join(problems))
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")

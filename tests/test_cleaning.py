@@ -70,7 +70,7 @@ def test_fractional_year_fails_clean_but_is_null_when_parsing(spark):
 
 def test_missing_columns_name_missing_and_found(spark):
     raw = spark.createDataFrame([(1, "2020", "IOWA")], "row_id long, Year string, State string")
-    with pytest.raises(ValueError, match=r"missing expected columns \['Value'\].*found columns"):
+    with pytest.raises(ValueError, match="lacks Value; its columns are"):
         clean_yield(raw)
 
 
