@@ -1,6 +1,6 @@
 """Column-level functions: key normalization, number parsing and calendar arithmetic."""
 
-from harvest_panel.functions.calendar import days_in_month, period_key, rate_to_monthly_total
+from harvest_panel.functions.calendar import days_in_month, period_key, rate_to_monthly_total, time_then_id
 from harvest_panel.functions.text import (
     integer_from_double,
     is_missing_number,
@@ -26,4 +26,5 @@ __all__ = [
     "period_key",
     "rate_to_monthly_total",
     "strip_unicode",
+    "time_then_id",
 ]

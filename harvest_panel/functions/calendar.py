@@ -37,3 +37,17 @@ def rate_to_monthly_total(rate: Column | str, year: Column | str, month: Column
 def period_key(year: Column | str, month: Column | str) -> Column:
     """The ``yyyyMM`` key of a month, month zero-padded."""
     return F.format_string("%d%02d", as_col(year), as_col(month))
+
+
+def time_then_id(time: Column | str, id: Column | str) -> Column:
+    """One DECIMAL(38, 0) that orders by time without zone, to the microsecond, and then by a BIGINT id; null times come first.
+
+    Unlike a struct of both, it lets Spark pick a latest row by a hash
+    aggregate, without sorting the rows first.
+    """
+    t = as_col(time)
+    seconds = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    # An id has at most 19 digits and a sign, so one microsecond outweighs any two ids.
+    place = F.coalesce(micros, F.lit(-(10**17))).cast("decimal(18,0)") * F.lit("20000000000000000000").cast("decimal(20,0)")
+    return (place + as_col(id).cast("decimal(19,0)")).cast("decimal(38,0)")

@@ -59,10 +59,14 @@ def normalized_entity(c: Column | str) -> Column:
 
 
 def number_from_text(t: Column | str) -> Column:
-    """Parse already-stripped text as a finite double, else null."""
-    t = as_col(t)
-    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Parse already-stripped text as a finite double, else null.
+
+    The expression names its text once, so a filter that Spark copies below the
+    projection matches it once more and not many times. The remainder by
+    infinity leaves finite numbers as they are and makes NaN of infinite ones.
+    """
+    number = F.regexp_extract(as_col(t), NUMBER_PATTERN, 0).try_cast("double")
+    return F.nanvl(number % F.lit(float("inf")), F.lit(None).cast("double"))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -86,7 +90,7 @@ def parse_formatted_number(c: Column | str) -> Column:
 def integer_from_double(d: Column | str, strict: bool = False, what: str = "value") -> Column:
     """An integral double as INT; a fraction gives null, or fails when ``strict``."""
     d = as_col(d)
-    fractional = d != F.floor(d)
+    fractional = d % 1 != 0
     if strict:
         bad = F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), d.cast("string")))
         return F.when(fractional, bad.cast("int")).otherwise(d.try_cast("int"))

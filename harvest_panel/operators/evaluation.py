@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
-from harvest_panel.functions import normalized_entity
+from harvest_panel.functions import normalized_entity, time_then_id
 
 
 def forecast_latest(forecasts: DataFrame) -> DataFrame:
     """One current forecast per (model, State, Year): latest ``issued_at``, ties to the larger id.
 
-    The latest row wins even when its prediction is null. ``max`` of a struct
-    led by the issue time is combined map-side, so a busy key is reduced
-    before the shuffle.
+    The latest row wins even when its prediction is null. A busy key is reduced
+    in every task before the shuffle.
     """
     keyed = forecasts.select(
         "model",
@@ -31,14 +30,9 @@ def forecast_latest(forecasts: DataFrame) -> DataFrame:
         "forecast_id",
         "predicted",
         "issued_at",
+        time_then_id("issued_at", "forecast_id").alias("_order"),
     ).where(F.col("State").isNotNull())
-    latest = keyed.groupBy("model", "State", "Year").agg(
-        F.max(F.struct("issued_at", "forecast_id", "predicted")).alias("m")
-    )
-    return latest.select(
-        "model", "State", "Year", F.col("m.forecast_id").alias("forecast_id"),
-        F.col("m.predicted").alias("predicted"), F.col("m.issued_at").alias("issued_at"),
-    )
+    return keyed.groupBy("model", "State", "Year").agg(*[F.max_by(c, "_order").alias(c) for c in ("forecast_id", "predicted", "issued_at")])
 
 
 def backtest_points(
@@ -102,14 +96,13 @@ def error_metrics(
 def actual_vs_predicted(points: DataFrame) -> DataFrame:
     """Scored pairs with the diagonal's endpoints: min and max actual per model.
 
-    The per-model extremes are a small aggregate joined back on the model;
-    adaptive execution broadcasts it when it is small.
+    The extremes reach the points as one value, a map with an entry for each
+    model, so the points themselves aren't shuffled.
     """
     pts = scored_points(points)
-    line = pts.groupBy("model").agg(F.min("actual").alias("line_min"), F.max("actual").alias("line_max"))
-    return pts.join(line, "model").select(
-        "model", "State", "Year", "actual", "predicted", "line_min", "line_max"
-    )
+    ends = pts.groupBy("model").agg(F.struct(F.min("actual").alias("low"), F.max("actual").alias("high")).alias("ends"))
+    line = F.element_at(ends.select(F.map_from_entries(F.collect_list(F.struct("model", "ends")))).scalar(), F.col("model"))
+    return pts.select("model", "State", "Year", "actual", "predicted", line["low"].alias("line_min"), line["high"].alias("line_max"))
 
 
 def residuals(points: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import sys
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from harvest_panel.operators.cleaning import clean_yield
@@ -50,6 +52,18 @@ def store(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFra
     return df.sparkSession.read.parquet(run)
 
 
+def renew(rows: DataFrame, path: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``choose`` pick each key's row from new rows and those stored by earlier runs, and store them as the current table."""
+    spark = rows.sparkSession
+    try:
+        earlier = read_stored(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return store(choose(rows), path)
+    return store(choose(earlier.unionByName(rows.select(*earlier.columns))), path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``store`` last wrote to ``path``."""
     return spark.read.parquet(latest_run(spark, path))

@@ -8,18 +8,13 @@ from harvest_panel.functions import normalized_entity
 from harvest_panel.operators import evaluation as ev
 from harvest_panel.operators.combination import combined_forecast
 from harvest_panel.operators.season import season_as_of
-from harvest_panel.plans.common import clean_yields, job_folder, panel, table
-from harvest_panel.streaming.store import KeyedStore
-
-FORECAST_KEY = ["model", "State", "Year"]
+from harvest_panel.plans.common import clean_yields, job_folder, panel, renew, table
 
 
 def forecast_latest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all forecasts into the current-forecast table; a row replaces the stored one only if later."""
     folder = job_folder(spark, "forecast_latest", out_dir)
-    current = KeyedStore(spark, f"{folder}/current_forecasts", FORECAST_KEY)
-    current.merge_latest(ev.forecast_latest(table(spark, base_dir, "yield_forecasts")), ev.forecast_latest)
-    return current.read()
+    return renew(table(spark, base_dir, "yield_forecasts"), f"{folder}/current_forecasts", ev.forecast_latest)
 
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:

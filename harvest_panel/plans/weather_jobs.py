@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvest_panel.operators import season, weather
-from harvest_panel.plans.common import job_folder, store, table
+from harvest_panel.plans.common import job_folder, renew, store, table
 
 
 def _weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,13 +49,8 @@ def weather_duplicate_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_latest_revision_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all deliveries into the current table, the latest delivery per month key."""
-    from harvest_panel.streaming.store import KeyedStore
-
     folder = job_folder(spark, "weather_latest_revision", out_dir)
-    current = KeyedStore(spark, f"{folder}/current_weather", weather.MONTH_KEY)
-    deliveries = weather.keyed_deliveries(_weather(spark, base_dir))
-    current.merge_latest(deliveries, weather.latest_revision)
-    return current.read()
+    return renew(weather.keyed_deliveries(_weather(spark, base_dir)), f"{folder}/current_weather", weather.latest_revision)
 
 
 def weather_null_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,23 +1,29 @@
 """Continuous jobs: each consumes a landing folder and keeps a stored table current.
 
+Every micro-batch reduces its rows to one per key and writes them to a
+partition of its own; on reading, the latest row per key counts. So a batch
+never rewrites what others have stored.
+
 All run with ``trigger(availableNow=True)`` by default, which processes what
 has landed in micro-batches and stops; on a cluster pass a processing-time
 trigger to run continuously. Restarting with the same checkpoint resumes
-after the last committed micro-batch, and every sink update is idempotent,
-so rows are neither lost nor applied twice.
+after the last committed micro-batch. A batch that runs again replaces its
+own partition, so rows are neither lost nor applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvest_panel.config import DEFAULT, PanelConfig
-from harvest_panel.functions import days_in_month, normalized_entity
+from harvest_panel.functions import days_in_month
 from harvest_panel.operators.cleaning import parse_yield_rows
 from harvest_panel.operators.forest import YieldForest
 from harvest_panel.operators.season import complete_weather, filter_season
-from harvest_panel.operators.weather import MONTH_KEY, keyed_deliveries, latest_revision
+from harvest_panel.operators.weather import latest_revision, weather_latest_revision
 from harvest_panel.session import reliable_checkpoint
 from harvest_panel.sources.point_service import (
     densify_months,
@@ -32,7 +38,8 @@ from harvest_panel.streaming.sources import (
     WHATIF_SCHEMA,
     parquet_stream,
 )
-from harvest_panel.streaming.store import KeyedStore
+
+BATCH = "_batch"
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, output_mode: str = "append", trigger: dict | None = None) -> None:
@@ -42,22 +49,35 @@ def _run(stream: DataFrame, apply, checkpoint: str, output_mode: str = "append",
     query.awaitTermination()
 
 
-def weather_stream_upsert(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, trigger: dict | None = None
+def _keep_batches(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, output_mode: str = "append", trigger: dict | None = None
 ) -> DataFrame:
-    """Merge arriving weather deliveries into the latest-revision table at ``table``.
+    """Write ``reduce`` of each micro-batch to its own partition of ``table``; returns all of them, with the batch's number in ``_batch``."""
 
-    The stored table itself is the state: each micro-batch competes with the
-    stored rows of its keys only, latest ``loaded_at`` winning, so late rows
-    for old months apply and exact repeats change nothing.
-    """
-    store = KeyedStore(spark, table, MONTH_KEY)
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return reduce(rows).withColumn(BATCH, F.lit(batch_id).cast("long"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        writer = numbered(batch, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BATCH).parquet(table)
+
+    _run(stream, apply, checkpoint, output_mode, trigger)
+    # The schema is given, as a table without any row has no file to read it from.
+    return stream.sparkSession.read.schema(numbered(stream, 0).schema).parquet(table)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        store.merge_latest(keyed_deliveries(batch), latest_revision)
 
-    _run(parquet_stream(spark, source, WEATHER_SCHEMA, max_files), apply, checkpoint, trigger=trigger)
-    return store.read()
+def _newest(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row from the last micro-batch that has one."""
+    values = [c for c in batches.columns if c not in (*keys, BATCH)]
+    return batches.groupBy(*keys).agg(*[F.max_by(c, BATCH).alias(c) for c in values])
+
+
+def weather_stream_upsert(
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Keep the latest revision of every month as deliveries arrive; late rows for old months apply, exact repeats change nothing."""
+    stream = parquet_stream(spark, source, WEATHER_SCHEMA, max_files)
+    return latest_revision(_keep_batches(stream, weather_latest_revision, table, checkpoint, trigger=trigger))
 
 
 def season_features_stream(
@@ -73,22 +93,15 @@ def season_features_stream(
 
     A streaming aggregation per (State, Year) holds running sums in the state
     store; in update mode each micro-batch emits only the region-years it
-    changed, with their full current values, and those keys are rewritten.
+    changed, with their full current values.
     """
     rows = filter_season(complete_weather(parquet_stream(spark, source, WEATHER_SCHEMA, max_files)), config.season_months)
     agg = rows.groupBy("State", "Year").agg(
         F.avg("T2M").alias(config.temp),
         F.sum(F.col("PRECTOTCORR") * days_in_month("Year", "Month")).alias(config.rain),
     )
-    store = KeyedStore(spark, table, ["State", "Year"])
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        store.replace_keys(batch, batch)
-
-    _run(agg, apply, checkpoint, "update", trigger)
-    return store.read().select(
-        F.col("State").alias(config.entity), F.col("Year").alias(config.year), config.temp, config.rain
-    )
+    current = _newest(_keep_batches(agg, lambda batch: batch, table, checkpoint, "update", trigger), ["State", "Year"])
+    return current.select(F.col("State").alias(config.entity), F.col("Year").alias(config.year), config.temp, config.rain)
 
 
 def responses_stream_ingest(
@@ -101,27 +114,18 @@ def responses_stream_ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """Keep monthly rows from each region's latest stored response, and a failure list.
 
-    The latest response per region is itself a stored table merged with the
-    latest-wins rule; for every region a micro-batch touches, its monthly
-    rows and failure entry are rebuilt from that latest response, so a newer
-    response replaces all of the region's rows and a failed one removes them.
-    Returns (monthly, failures).
+    Each micro-batch stores its latest response per region, parsed and with its
+    outcome. Monthly rows and failures come from each region's latest one of
+    all, so a newer response replaces all of a region's rows and a failed one
+    removes them. Returns (monthly, failures).
     """
-    latest = KeyedStore(spark, f"{folder}/latest_response", ["State"])
-    monthly = KeyedStore(spark, f"{folder}/monthly_weather", ["State"])
-    failures = KeyedStore(spark, f"{folder}/fetch_failures", ["State"])
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        keyed = batch.withColumn("State", normalized_entity("State")).where(F.col("State").isNotNull())
-        latest.merge_latest(keyed, latest_responses)
-        touched = keyed.select("State").distinct()
-        current = response_outcomes(parse_point_payloads(latest.read().join(touched, "State", "left_semi")))
-        current = reliable_checkpoint(current)
-        monthly.replace_keys(densify_months(current.where("ok")), touched)
-        failures.replace_keys(current.where(~F.col("ok")).select("State", F.col("failure").alias("error")), touched)
+    def outcomes(batch: DataFrame) -> DataFrame:
+        return response_outcomes(parse_point_payloads(latest_responses(batch))).drop("body")
 
-    _run(parquet_stream(spark, source, RESPONSES_SCHEMA, max_files), apply, checkpoint, trigger=trigger)
-    return monthly.read(), failures.read()
+    stream = parquet_stream(spark, source, RESPONSES_SCHEMA, max_files)
+    current = reliable_checkpoint(latest_responses(_keep_batches(stream, outcomes, f"{folder}/responses", checkpoint, trigger=trigger)))
+    return densify_months(current.where("ok")), current.where(~F.col("ok")).select("State", F.col("failure").alias("error"))
 
 
 def whatif_stream_scoring(
@@ -171,9 +175,8 @@ def panel_upsert(
     """Keep the stored panel equal to the batch panel as export and weather rows land.
 
     Both streams feed one streaming aggregation per (State, Year) that holds
-    the first usable yield in row_id order and the running season sums; each
-    micro-batch rewrites the region-years it changed, removing any key that
-    is not (yet) on both sides.
+    the first usable yield in row_id order and the running season sums.
+    Region-years that are not (yet) on both sides don't show.
     """
     yields = parse_yield_rows(parquet_stream(spark, yield_source, EXPORT_SCHEMA, max_files), strict_year=True).where(
         "usable"
@@ -191,13 +194,7 @@ def panel_upsert(
         F.sum("rain_mm").alias(config.rain),
         F.count("T2M").alias("_weather_rows"),
     )
-    store = KeyedStore(spark, table, ["State", "Year"])
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.where(F.col(config.target).isNotNull() & (F.col("_weather_rows") > 0)).select(
-            F.col("Year").alias(config.year), F.col("State").alias(config.entity), config.target, config.temp, config.rain
-        )
-        store.replace_keys(rows, batch)
-
-    _run(agg, apply, checkpoint, "update", trigger)
-    return store.read().select(*config.panel_columns)
+    current = _newest(_keep_batches(agg, lambda batch: batch, table, checkpoint, "update", trigger), ["State", "Year"])
+    return current.where(F.col(config.target).isNotNull() & (F.col("_weather_rows") > 0)).select(
+        F.col("Year").alias(config.year), F.col("State").alias(config.entity), config.target, config.temp, config.rain
+    )

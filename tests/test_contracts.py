@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import subprocess
 import sys
@@ -15,7 +14,6 @@ from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.evaluation import error_metrics
 from harvest_panel.operators.statistics import with_global_rank
 from harvest_panel.sources.csv_io import ORDER_COLUMN, read_csv_table, write_csv_table
-from harvest_panel.streaming.store import KeyedStore
 
 
 def test_csv_keeps_line_breaks_and_missing_value_words(spark):
@@ -43,36 +41,6 @@ def test_global_rank_counts_over_partitions(spark):
     assert ranked.where("v != place").count() == 0 and ranked.count() == 1000
 
 
-def test_update_stopped_before_the_switch_loses_nothing(spark, monkeypatch):
-    store = KeyedStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "t"), ["k"], buckets=4)
-    rows = spark.range(40).select(F.col("id").alias("k"), F.lit("old").alias("v"))
-    store.replace_keys(rows, rows)
-    change = spark.createDataFrame([(3, "new")], "k long, v string")
-
-    def stopped(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "_switch", stopped)
-        with pytest.raises(RuntimeError):
-            store.replace_keys(change, change)
-    assert store.read().where("v = 'old'").count() == 40
-    before = store._versions()
-    store.replace_keys(change, change)
-    assert sorted(r.v for r in store.read().collect()) == ["new"] + ["old"] * 39
-    assert sum(before[b] != v for b, v in store._versions().items()) == 1
-    assert glob.glob(f"{store.path}/versions/*.parquet")
-
-
-def test_unreadable_table_is_an_error_and_not_an_empty_one(spark):
-    path = tempfile.mkdtemp(prefix="store-")
-    os.makedirs(f"{path}/versions")
-    with open(f"{path}/versions/part-0.parquet", "w") as file:
-        file.write("not parquet")
-    with pytest.raises(Exception, match="part-0"):
-        KeyedStore(spark, path, ["k"]).exists()
-
-
 def test_stored_jobs_work_in_a_plain_session():
     code = (
         "from pyspark.sql import SparkSession\n"

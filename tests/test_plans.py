@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from harvest_panel.operators.cleaning import clean_yield
+from harvest_panel.operators.evaluation import forecast_latest
 from harvest_panel.plans import cleaning_jobs, forecast_jobs, panel_jobs, weather_jobs
+from harvest_panel.sources.point_service import latest_responses
 
 JOBS = {
     "panel_unmatched": panel_jobs.panel_unmatched_job,
@@ -32,3 +35,17 @@ def test_weather_filters_reach_the_scan(spark, sf0001):
     plan = _plan(weather_jobs.season_day_weighted_job(spark, sf0001))
     assert "PushedFilters: [IsNotNull(Year), IsNotNull(Month)" in plan
     assert "ReadSchema: struct<State:string,Year:int,Month:int,T2M:double,PRECTOTCORR:double>" in plan
+
+
+def test_latest_rows_are_chosen_without_sorting_or_bodies(spark, sf0001):
+    forecasts = spark.read.parquet(f"{sf0001}/yield_forecasts.parquet")
+    assert "SortAggregate" not in _plan(forecast_latest(forecasts))
+    chosen = _plan(latest_responses(spark.read.parquet(f"{sf0001}/power_responses.parquet")))
+    assert "SortAggregate" not in chosen
+    # The scan below the choice reads ids and times alone.
+    assert "ReadSchema: struct<response_id:bigint,State:string,requested_at:timestamp_ntz>" in chosen
+
+
+def test_each_number_is_parsed_once(spark, sf0001):
+    plan = _plan(clean_yield(spark.read.parquet(f"{sf0001}/yield_export.parquet")))
+    assert plan.count("[eE]") <= 10

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+from harvest_panel.operators.forest import train_forest
 from harvest_panel.operators.panel import build_panel
 from harvest_panel.operators.season import season_day_weighted
 from harvest_panel.operators.weather import weather_latest_revision
+from harvest_panel.plans.common import panel
+from harvest_panel.plans.model_jobs import score_scenarios
+from harvest_panel.sources.point_service import densify_months, latest_responses, parse_point_payloads, response_outcomes
 from harvest_panel.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -57,3 +61,29 @@ def test_panel_upsert_over_batches(spark, odd):
         )
     want = build_panel(y_whole, w_whole)
     assert_same_rows(out.collect(), out.columns, want.collect(), want.columns)
+
+
+def test_responses_over_batches_keep_each_regions_latest(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-responses-")
+    whole, parts = _split(spark, os.path.join(odd, "power_responses.parquet"), 2)
+    for i, part in enumerate(parts):
+        _land(part, f"{work}/land/{i}", 2)
+        monthly, failures = jobs.responses_stream_ingest(spark, f"{work}/land/*", f"{work}/out", f"{work}/ckpt", max_files=1)
+    outcomes = response_outcomes(parse_point_payloads(latest_responses(whole)))
+    want = densify_months(outcomes.where("ok"))
+    assert_same_rows(monthly.collect(), monthly.columns, want.collect(), want.columns)
+    failed = outcomes.where("not ok").selectExpr("State", "failure error")
+    assert_same_rows(failures.collect(), failures.columns, failed.collect(), failed.columns)
+    assert failures.count() and monthly.count()
+
+
+def test_requests_are_scored_once_each(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-whatif-")
+    whole, parts = _split(spark, os.path.join(sf0001, "whatif_requests.parquet"), 2)
+    known = panel(spark, sf0001).checkpoint(eager=True)
+    model = train_forest(known)
+    for i, part in enumerate(parts):
+        _land(part, f"{work}/land/{i}", 1)
+        out = jobs.whatif_stream_scoring(spark, f"{work}/land/*", f"{work}/out", f"{work}/ckpt", known, model, max_files=1)
+    want = score_scenarios(whole, known, model)
+    assert_same_rows(out.collect(), out.columns, want.collect(), want.columns)
