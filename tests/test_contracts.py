@@ -14,6 +14,7 @@ from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.evaluation import error_metrics
 from harvest_panel.operators.statistics import with_global_rank
 from harvest_panel.sources.csv_io import ORDER_COLUMN, read_csv_table, write_csv_table
+from harvest_panel.sources.locations import location_dimension
 
 
 def test_csv_keeps_line_breaks_and_missing_value_words(spark):
@@ -54,3 +55,10 @@ def test_stored_jobs_work_in_a_plain_session():
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_a_repeated_centroid_fails(spark):
+    places = spark.createDataFrame([("Iowa", 1.0, 2.0), (" IOWA\t", 1.0, 2.0), ("OHIO", 3.0, 4.0)], "State string, lat double, lon double")
+    with pytest.raises(Exception, match="duplicate centroid for key IOWA"):
+        location_dimension(places).collect()
+    assert location_dimension(places.where("State != 'Iowa'")).count() == 2
