@@ -13,7 +13,9 @@ give the same forest regardless of how the input arrived.
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -43,6 +45,19 @@ class ForestParams:
     max_bins: int = 256
     seed: int = 17
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name}={value}" for name, value in asdict(self).items() if name != "seed")
+
+
+#: The settings that tuning compares.
+CANDIDATES = (
+    ForestParams(),
+    ForestParams(max_depth=6),
+    ForestParams(min_instances_per_node=5),
+    ForestParams(max_depth=12, max_bins=1024),
+    ForestParams(num_trees=40, feature_subset="0.75"),
+)
+
 
 @dataclass(frozen=True)
 class YieldForest:
@@ -174,6 +189,31 @@ def evaluate_holdout(model: YieldForest, panel: DataFrame, baseline: DataFrame,
     return forest.select("n", "mae", "rmse", "r2", base_rmse.alias("baseline_rmse"))
 
 
+def before_last_years(held_back: int, config: PanelConfig = DEFAULT) -> PanelConfig:
+    """The configuration that trains without the last ``held_back`` training years and holds these out."""
+    lo, hi = config.train_years
+    return replace(config, train_years=(lo, hi - held_back), holdout_years=(hi - held_back + 1, hi))
+
+
+def tune_forest(
+    panel: DataFrame, candidates: Sequence[ForestParams] = CANDIDATES, held_back: int = 5, config: PanelConfig = DEFAULT
+) -> tuple[ForestParams, DataFrame]:
+    """The candidate with the lowest RMSE on the last ``held_back`` training years, and all candidates' errors there.
+
+    Every candidate is fitted on the training years before those. Holdout years
+    enter neither the fits nor the choice. Of equal candidates the first in order of
+    their texts is chosen.
+    """
+    earlier = before_last_years(held_back, config)
+    errors = []
+    for params in candidates:
+        scored = score_holdout(train_forest(panel, params, earlier), panel, earlier)
+        errors.append(error_metrics(scored, predicted="prediction", with_r2=False).select(F.lit(str(params)).alias("setting"), "n", "mae", "rmse"))
+    tried = reliable_checkpoint(reduce(DataFrame.unionByName, errors))
+    best = tried.orderBy(F.col("rmse").asc_nulls_last(), "setting").first().setting
+    return next(p for p in candidates if str(p) == best), tried.withColumn("chosen", F.col("setting") == best)
+
+
 def prediction_ranges(
     model: YieldForest, panel: DataFrame, coverage: float = 0.9, held_back: int = 5, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT
 ) -> DataFrame:
@@ -184,8 +224,7 @@ def prediction_ranges(
     holdout: the range is as wide as the ``coverage`` quantile of them, times the
     prediction, so regions that report in other units get ranges of their own size.
     """
-    lo, hi = config.train_years
-    earlier = replace(config, train_years=(lo, hi - held_back), holdout_years=(hi - held_back + 1, hi))
+    earlier = before_last_years(held_back, config)
     tried = score_holdout(train_forest(panel, params, earlier), panel, earlier).where("actual is not null and prediction > 0")
     errors = reliable_checkpoint(tried.select((F.abs(F.col("actual") - F.col("prediction")) / F.col("prediction")).alias("error")))
     n = errors.count()

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from harvest_panel.config import DEFAULT, PanelConfig
 from harvest_panel.operators import forest as fo
 from harvest_panel.operators.evaluation import error_metrics, forecast_latest, region_mean_baseline
-from harvest_panel.operators.profile import label_split, latest_holdout_row
+from harvest_panel.operators.profile import label_split, latest_holdout_row, region_feature_means, region_trend, region_yield_snapshot
 from harvest_panel.operators.scenarios import scenario_inputs
 from harvest_panel.operators.season import season_day_weighted
-from harvest_panel.plans.common import clean_yields, job_folder, panel, table
+from harvest_panel.plans.common import clean_yields, job_folder, panel, report_panel, store, table
 from harvest_panel.session import reliable_checkpoint
 
 
@@ -23,8 +23,10 @@ def stored_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reliable_checkpoint(panel(spark, base_dir))
 
 
-def fit_and_save(spark: SparkSession, p: DataFrame, job: str, out_dir: str | None = None) -> tuple[fo.YieldForest, str]:
-    model = fo.train_forest(p)
+def fit_and_save(
+    spark: SparkSession, p: DataFrame, job: str, out_dir: str | None = None, params: fo.ForestParams = fo.ForestParams()
+) -> tuple[fo.YieldForest, str]:
+    model = fo.train_forest(p, params)
     path = f"{job_folder(spark, job, out_dir)}/forest_model"
     fo.save_model(model, path)
     return model, path
@@ -154,3 +156,34 @@ def permutation_importance_job(spark: SparkSession, base_dir: str, model_path: s
     """How much the forest's holdout error grows when one input is scrambled."""
     p = stored_panel(spark, base_dir)
     return fo.permutation_importance(_scoring_model(spark, p, model_path), p)
+
+
+def tune_forest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors of several forest settings on the last five training years; a forest with the best one is fitted on all training years and saved."""
+    p = stored_panel(spark, base_dir)
+    best, tried = fo.tune_forest(p)
+    fit_and_save(spark, p, "tune_forest", out_dir, best)
+    return tried
+
+
+def publish_dashboard_job(spark: SparkSession, base_dir: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Everything a prediction dashboard shows, for all regions, stored as tables in ``out_dir``.
+
+    ``regions``, which is also returned, has each region's yield history, default
+    weather and latest holdout season with its prediction. Beside it lie ``holdout``
+    (every holdout row with its residual), ``holdout_metrics``, ``feature_importances``
+    and ``yield_trends``. Predictions come from the model saved at ``model_path``; only
+    without one is a forest trained and saved first.
+    """
+    p = stored_panel(spark, base_dir)
+    folder = job_folder(spark, "publish_dashboard", out_dir)
+    model = fo.load_model(spark, model_path or fit_and_save(spark, p, "publish_dashboard", folder)[1])
+    holdout = store(fo.score_holdout(model, p).withColumn("residual", F.col("actual") - F.col("prediction")), f"{folder}/holdout", ["State", "Year"])
+    store(error_metrics(holdout, predicted="prediction"), f"{folder}/holdout_metrics")
+    store(fo.top_feature_importances(model), f"{folder}/feature_importances")
+    store(region_trend(p), f"{folder}/yield_trends")
+    defaults = region_feature_means(p).toDF("State", "default_temp", "default_rain")
+    latest = fo.predict(model, latest_holdout_row(p)).withColumn("abs_error", F.abs(F.col("prediction") - F.col("actual")))
+    regions = region_yield_snapshot(p).drop("years").join(defaults, "State").join(latest, "State")
+    report_panel(p)
+    return store(regions, f"{folder}/regions", ["State"])

@@ -12,7 +12,8 @@ from harvest_panel.operators import profile
 from harvest_panel.operators.cleaning import clean_yield
 from harvest_panel.operators.panel import join_panel, panel_unmatched
 from harvest_panel.operators.season import complete_weather, season_day_weighted, season_quality, season_rate_sum
-from harvest_panel.plans.common import job_folder, log, panel, rate_sum_panel, report, store, table
+from harvest_panel.operators.weather_effects import region_weather_effects
+from harvest_panel.plans.common import job_folder, log, panel, rate_sum_panel, report, report_panel, store, table
 from harvest_panel.sources.csv_io import read_csv_table, write_csv_table
 from harvest_panel.sources.tables import REQUIRED_COLUMNS, require_columns
 
@@ -27,16 +28,6 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return raw, weather
 
 
-def report_panel(df: DataFrame) -> None:
-    """Log rows, regions, year range and rain range of a stored panel in one aggregation."""
-    r = df.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(DEFAULT.entity).alias("regions"),
-        F.min(DEFAULT.year).alias("y0"), F.max(DEFAULT.year).alias("y1"),
-        F.min(DEFAULT.rain).alias("r0"), F.max(DEFAULT.rain).alias("r1"),
-    ).first()
-    log.info("panel: %s rows, %s regions, years %s-%s, rain %s-%s mm", *r)
-
-
 def build_panel_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job: clean yield joined with day-weighted season features, stored sorted."""
     raw, weather = _inputs(spark, base_dir)
@@ -188,3 +179,8 @@ def latest_holdout_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each season's departure from its region's yield trend and mean weather."""
     return profile.season_anomalies(panel(spark, base_dir))
+
+
+def region_weather_effects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, how much yield changes with a later, warmer or wetter season, from seasons with sound weather."""
+    return region_weather_effects(panel(spark, base_dir), season_quality(table(spark, base_dir, "monthly_weather")))
