@@ -42,7 +42,7 @@ class ForestParams:
     max_depth: int = 10
     feature_subset: str = "all"
     min_instances_per_node: int = 1
-    max_bins: int = 256
+    max_bins: int = 1024
     seed: int = 17
 
     def __str__(self) -> str:
@@ -54,8 +54,7 @@ CANDIDATES = (
     ForestParams(),
     ForestParams(max_depth=6),
     ForestParams(min_instances_per_node=5),
-    ForestParams(max_depth=12, max_bins=1024),
-    ForestParams(num_trees=40, feature_subset="0.75"),
+    ForestParams(feature_subset="0.75"),
 )
 
 
