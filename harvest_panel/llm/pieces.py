@@ -28,6 +28,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -304,3 +305,18 @@ def decode_pieces(model: PieceModel, ids: Column | str) -> Column:
     ids = F.col(ids) if isinstance(ids, str) else ids
     known = F.coalesce(ids, F.array().cast("array<int>"))
     return F.when(ids.isNotNull(), F.arrow_udf(model.decode, "string")(known))
+
+
+def encode_and_compare(model: PieceModel, text: Column | str) -> Column:
+    """A struct of the piece ids of a text column and whether they decode to exactly its text; null text: null ids, exact.
+
+    Both are found in one step, so a task needs one worker process, not one for each.
+    """
+
+    def encode(column: pa.Array) -> pa.Array:
+        ids = over_slices(column, model.encode, IDS)
+        return pa.StructArray.from_arrays([ids, pc.equal(model.decode(ids), column.cast(pa.string()))], ["ids", "exact"])
+
+    text = F.col(text) if isinstance(text, str) else text
+    both = F.arrow_udf(encode, "ids array<int>, exact boolean").asNondeterministic()(text)
+    return F.when(text.isNotNull(), both).otherwise(F.struct(F.lit(None).cast("array<int>").alias("ids"), F.lit(True).alias("exact")))
