@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from harvest_panel.llm.language import UNDETERMINED, identify_languages
 from harvest_panel.llm.mixing import mixed_documents
 from harvest_panel.llm.near_duplicates import near_duplicates
-from harvest_panel.llm.pieces import decode_pieces, default_piece_model, encode_pieces, read_piece_model
+from harvest_panel.llm.pieces import default_piece_model, encode_and_compare, read_piece_model
 from harvest_panel.llm.secret_scan import learn_secrets, mask_secrets
 from harvest_panel.llm.tables import bound_text_batches, stored
 from harvest_panel.sources.tables import read_table
@@ -61,9 +61,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     """Each document's piece ids, and whether they decode to exactly its text."""
     bound_text_batches(spark)
     model = read_piece_model(default_piece_model())
-    encoded = docs.select("doc_id", "lang", "source", "text", encode_pieces(model, "text").alias("ids"))
-    exact = decode_pieces(model, "ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_ids"), exact.alias("decodes_exactly"))
+    encoded = docs.select("doc_id", "lang", "source", encode_and_compare(model, "text").alias("e"))
+    return encoded.select("doc_id", "lang", "source", "e.ids", F.size("e.ids").alias("n_ids"), F.col("e.exact").alias("decodes_exactly"))
 
 
 STAGES = [
