@@ -64,7 +64,8 @@ def suggest_centroids(yields: DataFrame, locations: DataFrame, entity: str = "St
         raise ValueError("names are compared up to two edits")
     unplaced = uncovered_regions(yields, locations, entity).select(entity, F.explode(_shortened(F.col(entity))).alias("spelling"))
     named = locations.select(F.col(entity).alias("candidate"), F.explode(_shortened(F.col(entity))).alias("spelling"))
-    pairs = unplaced.join(named, "spelling").select(entity, "candidate").distinct()
+    # Spark takes the spellings for as small as the names and would gather them all on the driver to broadcast them.
+    pairs = unplaced.join(named.hint("merge"), "spelling").select(entity, "candidate").distinct()
     near = pairs.withColumn("edits", F.levenshtein(entity, "candidate")).where(F.col("edits") <= max_edits)
     best = near.groupBy(entity).agg(F.min("edits").alias("edits"))
     places = locations.select(F.col(entity).alias("candidate"), "lat", "lon")

@@ -122,6 +122,15 @@ def test_misspelt_regions_find_all_equally_near_names(spark, odd):
     assert ingest_jobs.suggest_centroids_job(spark, odd).where("edits not in (1, 2)").count() == 0
 
 
+def test_spellings_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("MIDAH", 2000, 1.0)], "State string, Year int, yield double").write.parquet(f"{tmp_path}/yields")
+    spark.createDataFrame([("MIDA", 1.0, 2.0)], PLACES).write.parquet(f"{tmp_path}/places")
+    got = suggest_centroids(*(spark.read.parquet(f"{tmp_path}/{t}") for t in ("yields", "places")))
+    joins = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [spelling" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [tuple(r) for r in got.collect()] == [("MIDAH", "MIDA", 1, 1.0, 2.0, False)]
+
+
 def test_runs_are_the_cheapest_cut():
     random = np.random.default_rng(6)
     for _ in range(60):
