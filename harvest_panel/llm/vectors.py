@@ -85,7 +85,9 @@ def _query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own = batch.filter(pa.array(dims == d))
             for at in range(0, own.num_rows, QUERY_ROWS):
                 part = own.slice(at, QUERY_ROWS)
-                x = part.column("vector").flatten().to_numpy().astype(np.int64)
+                x = part.column("vector").flatten().to_numpy()
+                # The narrowest type that holds them all, as every group of cells gets its own copy.
+                x = x.astype(next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= x.min() and x.max() <= np.iinfo(t).max))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(d)], pa.int32()), pa.array([part.column("key").to_numpy().tobytes()], pa.binary()), pa.array([x.tobytes()], pa.binary())],
                     ["dims", "query_keys", "queries"],
@@ -99,7 +101,8 @@ def _bounded(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 dims = row["dims"]
-                queries = np.frombuffer(row["queries"], np.int64).reshape(-1, dims).astype(np.float64)
+                size = len(row["queries"]) * 8 // (len(row["query_keys"]) * dims)
+                queries = np.frombuffer(row["queries"], f"i{size}").reshape(-1, dims).astype(np.float64)
                 cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, dims)
                 low, width = np.array(row["low"], np.float64), np.array(row["width"], np.float64)
                 middle = queries @ (cells * width + low + (width - 1) / 2).T
@@ -144,7 +147,8 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = stored(blocks, "query_blocks").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     dealt = cells.withColumn("group", F.pmod(F.xxhash64("keys"), F.lit(groups)).cast("int"))
-    met = dealt.join(asked, ["dims", "group"]).join(F.broadcast(grid), "dims")
+    # Spark takes the copies for as small as the stored blocks and would gather them all on the driver to broadcast them.
+    met = dealt.join(asked.hint("merge"), ["dims", "group"]).join(F.broadcast(grid), "dims")
     bounded = stored(met.mapInArrow(_bounded(k), "query long, key long, low double, high double"), "bounded_scores")
 
     def certain(scores: DataFrame, by: str) -> DataFrame:
