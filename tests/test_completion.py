@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvest_panel.operators import forest as fo
+from harvest_panel.operators import gaps
 from harvest_panel.operators.combination import combined_forecast
 from harvest_panel.operators.gaps import fill_weather_gaps
 from harvest_panel.operators.level_breaks import cut_into_runs, yield_level_breaks
@@ -122,6 +123,17 @@ def test_misspelt_regions_find_all_equally_near_names(spark, odd):
     assert ingest_jobs.suggest_centroids_job(spark, odd).where("edits not in (1, 2)").count() == 0
 
 
+def test_regions_that_lie_close_together_meet_few_others(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    places = [(f"R{i:03}", float(40 + random.random()), float(-90 + random.random())) for i in range(400)]
+    rows = [(name, 2000, month, 1.0 if month > 1 or i % 2 else None, 2.0, datetime(2020, 1, 1)) for i, (name, _, _) in enumerate(places) for month in range(1, 13)]
+    met, within = [], gaps.regions_within
+    monkeypatch.setattr(gaps, "regions_within", lambda *a: met.append(within(*a).count()) or within(*a))
+    got = fill_weather_gaps(spark.createDataFrame(rows, WEATHER), spark.createDataFrame(places, PLACES), (2000, 2000))
+    assert got.where("T2M is null or PRECTOTCORR is null").count() == 0
+    assert 0 < met[0] < 20 * len(places)
+
+
 def test_spellings_are_not_broadcast(spark, tmp_path):
     spark.createDataFrame([("MIDAH", 2000, 1.0)], "State string, Year int, yield double").write.parquet(f"{tmp_path}/yields")
     spark.createDataFrame([("MIDA", 1.0, 2.0)], PLACES).write.parquet(f"{tmp_path}/places")
