@@ -1,17 +1,17 @@
 """SentencePiece encoding and decoding, many words at a time in numpy.
 
 Texts are cut where a word begins; no piece reaches over that place. Equal
-words are encoded once, and words of equal length advance together: the hash
-of every substring is looked up among the sorted hashes of the vocabulary,
-which gives each word a table of piece scores by start and length.
+words are encoded once, and many words advance together: a substring is a piece
+if its hash stands among the sorted hashes of the vocabulary.
 
-- A unigram vocabulary is segmented by Viterbi: for each end position the
-  best of all pieces that end there is a maximum over one axis of the table,
-  and its length is the backpointer.
+- A unigram vocabulary is segmented by Viterbi. Words of equal length get a
+  table of piece scores by start and length: for each end position the best of
+  all pieces that end there is a maximum over one axis of the table, and its
+  length is the backpointer.
 - A merge (BPE) vocabulary orders its merges by score and means another
-  segmentation than the best sum of scores. From the same table the best
-  neighbouring pair of each word is merged, all words at once, until no pair
-  is a piece.
+  segmentation than the best sum of scores. The best neighbouring pair of each
+  word is merged, all words at once, until no pair is a piece. Only the two
+  pairs beside a merged one are looked up anew.
 
 Characters outside the vocabulary become byte pieces, so decoding returns the
 text exactly. Only U+2581, which stands for a space in pieces, comes back as one.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from harvest_panel.llm.text import BASE, Texts, mix, over_slices, running_hash,
 
 BLANK = 0x2581
 LONG_WORD = 256
+#: Words between two of these lengths are merged together.
+MERGED_LENGTHS = (1, 8, 16, 64, LONG_WORD)
 TABLE_CELLS = 1 << 18
 PREFIX_BITS = 20
 KNOWN_WORDS = 250_000
@@ -46,13 +49,8 @@ UNIGRAM = 1
 IDS = pa.list_(pa.int32())
 
 
-def _extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The hashes of substrings that are one character longer."""
-    return (hashes + codes + np.uint64(1)) * np.uint64(BASE)
-
-
-def _finish(hashes: np.ndarray) -> np.ndarray:
-    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + np.uint64(1))
 
 
 class PieceModel:
@@ -67,11 +65,8 @@ class PieceModel:
         usable = np.flatnonzero((kinds == NORMAL) | (kinds == USER_DEFINED))
         codes = [np.frombuffer(p.piece.encode("utf-32-le"), np.uint32) for p in proto.pieces]
         sizes = np.array([len(codes[i]) for i in usable])
-        keys = np.zeros(len(usable), np.uint64)
-        for i in range(sizes.max()):
-            going = np.flatnonzero(sizes > i)
-            keys[going] = _extend(keys[going], np.array([codes[usable[g]][i] for g in going], np.uint64))
-        keys = _finish(keys)
+        ends = np.cumsum(sizes)
+        keys = span_hashes(running_hash(_mixed(np.concatenate([codes[i] for i in usable]))), ends - sizes, ends)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], usable[order].astype(np.int32)
         self.scores = np.array([proto.pieces[i].score for i in self.ids], np.float32)
@@ -80,8 +75,8 @@ class PieceModel:
         self.first_key[prefix[::-1]] = np.arange(len(prefix))[::-1]
         self.crowd = int(np.bincount(np.unique(prefix, return_inverse=True)[1]).max())
         self.longest = int(sizes.max())
-        # The last entry answers for place -1, no piece.
-        self.merge_scores = np.append(self.scores, np.float32(-np.inf))
+        # Equal scores have equal ranks.
+        self.ranks = np.unique(self.scores, return_inverse=True)[1].astype(np.int32)
         self.unknown = int(np.flatnonzero(kinds == UNKNOWN)[0])
         self.unknown_score = float(self.scores.min()) - 10.0
         byte_ids = np.flatnonzero(kinds == BYTE)
@@ -120,15 +115,15 @@ class PieceModel:
             found |= other
         return place[found], at[found]
 
-    def _piece_table(self, codes: np.ndarray) -> np.ndarray:
+    def _piece_table(self, mixed: np.ndarray) -> np.ndarray:
         """Which piece each word has by start and length, as its place among the keys; -1 for none."""
-        n, length = codes.shape
+        n, length = mixed.shape
         widest = min(length, self.longest)
         table = np.full((widest + 1, n, length), -1, np.int32)
         hashes = np.zeros((n, length), np.uint64)
         for width in range(1, widest + 1):
-            hashes = _extend(hashes[:, : length - width + 1], codes[:, width - 1 :])
-            place, at = self._look_up(_finish(hashes).ravel())
+            hashes = hashes[:, : length - width + 1] + mixed[:, width - 1 :] * np.uint64(pow(BASE, width - 1, 1 << 64))
+            place, at = self._look_up(mix(hashes).ravel())
             table[width, place // (length - width + 1), place % (length - width + 1)] = at
         return table
 
@@ -152,67 +147,87 @@ class PieceModel:
             at = at - back[at, np.arange(n)]
         return np.nonzero(on_path[:, 1:])
 
-    def _merge(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(word, end) of every piece left when each word's best pair has been merged again and again."""
-        widths, n, length = table.shape
-        on_path = np.ones((n, length), bool)
-        word, row = np.arange(n), np.arange(n)
-        edges = np.tile(np.arange(length + 1), (n, 1))
-        while edges.shape[1] > 2 and len(word):
-            width = edges[:, 2:] - edges[:, :-2]
-            piece = table[np.minimum(width, widths - 1), word[:, None], edges[:, :-2]]
-            piece[width >= widths] = -1
-            scores = self.merge_scores[piece]
-            pair = np.argmax(scores, axis=1)
-            going = scores[row, pair] > -np.inf
-            word, edges, pair, row = word[going], edges[going], pair[going] + 1, row[: going.sum()]
-            on_path[word, edges[row, pair] - 1] = False
-            keep = np.ones(edges.shape, bool)
-            keep[row, pair] = False
-            edges = edges[keep].reshape(len(word), edges.shape[1] - 1)
-        return np.nonzero(on_path)
-
-    def _segment(self, codes: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-        """Word, begin, end and place among the keys of each piece of words of one length; -1 for an unknown character."""
-        rows = max(1, TABLE_CELLS // (length * (min(length, self.longest) + 1)))
-        parts = []
-        for at in range(0, len(start), rows):
-            own = start[at : at + rows]
-            table = self._piece_table(codes[own[:, None] + np.arange(length)])
-            word, end = self._viterbi(table) if self.unigram else self._merge(table)
-            begin = np.concatenate(([0], end[:-1] + 1))
-            begin[np.flatnonzero(np.diff(word, prepend=-1))] = 0
-            parts.append((word + at, own[word] + begin, own[word] + end + 1, table[end + 1 - begin, word, begin]))
-        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+    def _best_paths(self, mixed: np.ndarray, start: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> None:
+        """Mark in ``begins`` where the pieces of each word's best path begin."""
+        for length in np.unique(sizes).tolist():
+            same = start[sizes == length]
+            rows = max(1, TABLE_CELLS // (length * (min(length, self.longest) + 1)))
+            for at in range(0, len(same), rows):
+                own = same[at : at + rows]
+                word, end = self._viterbi(self._piece_table(mixed[own[:, None] + np.arange(length)]))
+                begins[own[word] + end + 1] = True
+
+    def _merge(self, sums: np.ndarray, start: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> None:
+        """Mark in ``begins`` where pieces begin when each word's best pair has been merged again and again.
+
+        ``pairs`` has a column for each word and a row for each place where two pieces may meet. It holds the rank
+        of the pair's score, then the place counted from behind, so of equal pairs the first is the largest; -1 is no piece.
+        """
+        left, right = np.arange(-1, len(begins) - 1), np.arange(1, len(begins) + 1)
+        begins[spread(start, sizes)] = True
+        for shorter, longest in pairwise(MERGED_LENGTHS):
+            group = (sizes > shorter) & (sizes <= longest)
+            first, last = start[group], (start + sizes)[group]
+            pairs = np.full((longest, len(first)), -1, np.int32)
+            word, middle = np.repeat(np.arange(len(first)), last - first - 1), spread(first + 1, last - first - 1)
+            while len(word):
+                found, at = self._look_up(span_hashes(sums, left[middle], right[middle]))
+                place = middle - first[word]
+                rank = np.full(len(word), -1, np.int32)
+                rank[found] = self.ranks[at] * LONG_WORD + (LONG_WORD - 1 - place[found])
+                pairs[place, word] = rank
+                best = pairs.max(axis=0)
+                word = np.flatnonzero(best >= 0)
+                best = best[word]
+                if 2 * len(word) < len(first):
+                    pairs, first, last, word = pairs[:, word], first[word], last[word], np.arange(len(word))
+                place = LONG_WORD - 1 - best % LONG_WORD
+                middle = first[word] + place
+                pairs[place, word] = -1
+                begins[middle] = False
+                before, after = left[middle], right[middle]
+                right[before], left[after] = after, before
+                inner, outer = before > first[word], after < last[word]
+                word, middle = np.concatenate((word[inner], word[outer])), np.concatenate((before[inner], after[outer]))
 
     def _encode_words(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after the other, and how many each has."""
         sizes = end - start
-        parts = [(np.zeros(0, np.int64),) * 4]
-        for length in np.unique(sizes[sizes <= LONG_WORD]):
-            own = np.flatnonzero(sizes == length)
-            word, *rest = self._segment(codes, start[own], int(length))
-            parts.append((own[word], *rest))
-        word, begin, until, at = (np.concatenate(x) for x in zip(*parts, strict=True))
-        found = at >= 0
-        ids, owner, place = self.ids[at], word, begin * 4
-        if not found.all():
-            lone = np.flatnonzero(~found)
-            if self.byte_ids is None:
-                ids[lone] = self.unknown
-            else:
-                spelled = [chr(c).encode() for c in codes[begin[lone]]]
-                raw = np.frombuffer(b"".join(spelled), np.uint8)
-                size = np.array([len(s) for s in spelled])
-                ids = np.concatenate((ids[found], self.byte_ids[raw]))
-                owner = np.concatenate((word[found], np.repeat(word[lone], size)))
-                place = np.concatenate((place[found], spread(place[lone], size)))
-        for i in np.flatnonzero(sizes > LONG_WORD):
-            text = codes[start[i] + 1 : end[i]].astype(np.uint32).tobytes().decode("utf-32-le").replace("▁", " ")
-            own = np.array(self.library.encode(text), np.int32)
-            ids, owner = np.concatenate((ids, own)), np.concatenate((owner, np.full(len(own), i)))
-            place = np.concatenate((place, np.arange(len(own))))
-        return ids[np.lexsort((place, owner))], np.bincount(owner, minlength=len(start))
+        codes = codes[spread(start, sizes)]
+        start = np.cumsum(sizes) - sizes
+        mixed = _mixed(codes)
+        sums = running_hash(mixed)
+        begins = np.zeros(len(codes) + 1, bool)
+        short = sizes <= LONG_WORD
+        if self.unigram:
+            self._best_paths(mixed, start[short], sizes[short], begins)
+        else:
+            self._merge(sums, start[short], sizes[short], begins)
+        begins[start], begins[-1] = True, True
+        edges = np.flatnonzero(begins)
+        begin, until = edges[:-1], edges[1:]
+        at = np.full(len(begin), -1)
+        place, key = self._look_up(span_hashes(sums, begin, until))
+        at[place] = key
+        ids, counts = self.ids[at], np.ones(len(begin), np.int64)
+        # What is no piece, an unknown character or a long word, is spelled by several ids.
+        at[until - begin > LONG_WORD] = -1
+        lone = np.flatnonzero(at < 0)
+        if len(lone):
+            characters = {c: self._spell(chr(c)) for c in np.unique(codes[begin[lone]]).tolist()}
+            spelled = [characters[c] for c in codes[begin[lone]].tolist()]
+            for i in np.flatnonzero(until[lone] - begin[lone] > 1):
+                spelled[i] = self._spell(codes[begin[lone[i]] : until[lone[i]]].astype(np.uint32).tobytes().decode("utf-32-le"))
+            counts[lone] = [len(s) for s in spelled]
+            ids = np.repeat(ids, counts)
+            ids[spread((np.cumsum(counts) - counts)[lone], counts[lone])] = np.concatenate(spelled)
+        return ids, np.diff(np.append(0, np.cumsum(counts))[np.searchsorted(begin, np.append(start, len(codes)))])
+
+    def _spell(self, text: str) -> np.ndarray:
+        """The ids of an unknown character, or of a long word with the blank before it."""
+        if len(text) > 1:
+            return np.array(self.library.encode(text[1:].replace("▁", " ")), np.int32)
+        return np.array([self.unknown], np.int32) if self.byte_ids is None else self.byte_ids[np.frombuffer(text.encode(), np.uint8)]
 
     def _known_words(
         self, keys: np.ndarray, codes: np.ndarray, start: np.ndarray, end: np.ndarray
@@ -251,7 +266,7 @@ class PieceModel:
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(codes))[: len(start)]
-        sums = running_hash(mix(codes + np.uint64(1)))
+        sums = running_hash(_mixed(codes))
         keys, sample, same = np.unique(span_hashes(sums, start, end), return_index=True, return_inverse=True)
         ids, first, sizes = self._known_words(keys, codes, start[sample], end[sample])
         flat = ids[spread(first[same], sizes[same])]
