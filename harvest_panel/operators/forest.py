@@ -32,6 +32,7 @@ from harvest_panel.sources.runs import latest_run, new_run
 INDEX_COL = "state_index"
 MEAN_COL = "region_mean"
 FEATURES_COL = "features"
+PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,16 @@ class YieldForest:
     overall_mean: float
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored feature vectors and targets, the step that assembles such vectors, and the means they hold."""
+
+    rows: DataFrame
+    assembler: VectorAssembler
+    region_means: DataFrame
+    overall_mean: float
+
+
 def training_rows(panel: DataFrame, config: PanelConfig = DEFAULT) -> DataFrame:
     """Panel rows of the training years with every feature and the target present."""
     lo, hi = config.train_years
@@ -97,14 +108,26 @@ def _with_region_mean(rows: DataFrame, region_means: DataFrame, overall_mean: fl
     return joined.withColumn(MEAN_COL, F.coalesce(F.col(MEAN_COL), F.lit(overall_mean)))
 
 
-def train_forest(panel: DataFrame, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT) -> YieldForest:
-    """Fit region means, feature assembly and the forest on the training years only."""
+def training_set(panel: DataFrame, config: PanelConfig = DEFAULT) -> TrainingSet:
+    """The rows of the training years as the forest reads them, stored so that any number of fits can share them.
+
+    Every pass over the rows fills one table of node statistics in each partition, whatever its size. So there are as
+    many partitions as cores, and more only when they would hold over ``PARTITION_ROWS`` rows.
+    """
     train = training_rows(panel, config).select(config.entity, config.year, config.temp, config.rain, config.target)
     means = reliable_checkpoint(train.groupBy(config.entity).agg(F.avg(config.target).alias(MEAN_COL)))
-    overall = float(train.agg(F.avg(config.target)).first()[0] or 0.0)
+    n, mean = train.agg(F.count(F.lit(1)), F.avg(config.target)).first()
+    overall = float(mean or 0.0)
     assembler = VectorAssembler(
         inputCols=[MEAN_COL, config.year, config.temp, config.rain], outputCol=FEATURES_COL, handleInvalid="keep"
     )
+    ready = _with_region_mean(train, means, overall, config).repartition(config.entity).sortWithinPartitions(config.entity, config.year)
+    cores = panel.sparkSession.sparkContext.defaultParallelism
+    few = ready.coalesce(cores * max(1, -(-n // (cores * PARTITION_ROWS))))
+    return TrainingSet(reliable_checkpoint(assembler.transform(few).select(FEATURES_COL, config.target)), assembler, means, overall)
+
+
+def fit_forest(train: TrainingSet, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT) -> YieldForest:
     forest = RandomForestRegressor(
         featuresCol=FEATURES_COL,
         labelCol=config.target,
@@ -115,8 +138,12 @@ def train_forest(panel: DataFrame, params: ForestParams = ForestParams(), config
         minInstancesPerNode=params.min_instances_per_node,
         seed=params.seed,
     )
-    ready = _with_region_mean(train, means, overall, config).repartition(config.entity).sortWithinPartitions(config.entity, config.year)
-    return YieldForest(PipelineModel(stages=[assembler, forest.fit(assembler.transform(ready))]), means, overall)
+    return YieldForest(PipelineModel(stages=[train.assembler, forest.fit(train.rows)]), train.region_means, train.overall_mean)
+
+
+def train_forest(panel: DataFrame, params: ForestParams = ForestParams(), config: PanelConfig = DEFAULT) -> YieldForest:
+    """Fit region means, feature assembly and the forest on the training years only."""
+    return fit_forest(training_set(panel, config), params, config)
 
 
 def predict(model: YieldForest, rows: DataFrame, output: str = "prediction", config: PanelConfig = DEFAULT) -> DataFrame:

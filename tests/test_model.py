@@ -67,3 +67,23 @@ def test_forest_takes_more_regions_than_bins(spark, fitted):
     assert model.pipeline.stages[-1].numFeatures == 4
     extra = spark.createDataFrame([(2021, "NEW REGION", 1.0, 20.0, 500.0)], p.schema)
     assert fo.predict(model, extra).first().prediction > 0
+
+
+def small_panel(spark):
+    rows = spark.range(2000).selectExpr("int(2000 + id % 22) as Year", "concat('REGION ', id div 22) as State")
+    return rows.selectExpr("*", "double(hash(State) % 50 + Year % 7 + 100) as corn_yield_bu_acre", "double(Year % 5) as avg_temp_growing", "double(Year % 3) as total_rain_growing")
+
+
+def test_fit_reads_no_more_partitions_than_cores(spark, monkeypatch):
+    read, fit = [], fo.RandomForestRegressor.fit
+    monkeypatch.setattr(fo.RandomForestRegressor, "fit", lambda self, rows: read.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        fo.train_forest(small_panel(spark), fo.ForestParams(num_trees=2, max_depth=2))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 1 < read[0] <= spark.sparkContext.defaultParallelism
