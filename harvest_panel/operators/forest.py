@@ -231,9 +231,9 @@ def tune_forest(
     their texts is chosen.
     """
     earlier = before_last_years(held_back, config)
-    errors = []
+    train, errors = training_set(panel, earlier), []
     for params in candidates:
-        scored = score_holdout(train_forest(panel, params, earlier), panel, earlier)
+        scored = score_holdout(fit_forest(train, params, earlier), panel, earlier)
         errors.append(error_metrics(scored, predicted="prediction", with_r2=False).select(F.lit(str(params)).alias("setting"), "n", "mae", "rmse"))
     tried = reliable_checkpoint(reduce(DataFrame.unionByName, errors))
     best = tried.orderBy(F.col("rmse").asc_nulls_last(), "setting").first().setting

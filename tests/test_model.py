@@ -87,3 +87,11 @@ def test_fit_reads_no_more_partitions_than_cores(spark, monkeypatch):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert 1 < read[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_tuning_prepares_its_rows_once(spark, monkeypatch):
+    calls, rows = [], fo.training_rows
+    monkeypatch.setattr(fo, "training_rows", lambda *args: calls.append(args) or rows(*args))
+    candidates = [fo.ForestParams(num_trees=2, max_depth=depth) for depth in (1, 3)]
+    _, tried = fo.tune_forest(small_panel(spark), candidates)
+    assert len(calls) == 1 and tried.count() == 2 and tried.where("chosen").count() == 1
